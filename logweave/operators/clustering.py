@@ -81,24 +81,24 @@ def _order_key(centre: Sequence[float], columns: Sequence[str]) -> tuple:
 
 
 def _lloyd_step(vec: DataFrame, centres, columns) -> tuple[list[tuple[float, ...]], list[int], float]:
-    """Assign to the given centres, then return the means, sizes and cost of that assignment."""
+    """Assign to the given centres, then return the means, sizes and cost of that assignment.
+
+    One global aggregation with per-cluster conditional sums: no shuffle, one row back.
+    """
     cl = cluster_of(centres, columns)
     d0 = _sq_dist(centres[0], columns)
     d1 = _sq_dist(centres[1], columns)
-    rows = (
-        vec.select(*columns, cl.alias("cluster"), F.least(d0, d1).alias("d"))
-        .groupBy("cluster")
-        .agg(*[F.avg(c).alias(c) for c in columns], F.count(F.lit(1)).alias("n"), F.sum("d").alias("d"))
-        .collect()
-    )
-    by = {r["cluster"]: r for r in rows}
+    aggs = [F.sum(F.least(d0, d1)).alias("d")]
+    for i in (0, 1):
+        aggs.append(F.count_if(cl == i).alias(f"n{i}"))
+        aggs += [F.sum(F.when(cl == i, F.col(c))).alias(f"s{i}_{c}") for c in columns]
+    r = vec.agg(*aggs).collect()[0]
     means, sizes = [], []
     for i in (0, 1):
-        r = by.get(i)
-        means.append(tuple(float(r[c]) for c in columns) if r else None)
-        sizes.append(int(r["n"]) if r else 0)
-    cost = float(sum(float(r["d"]) for r in rows))
-    return means, sizes, cost
+        n = int(r[f"n{i}"])
+        sizes.append(n)
+        means.append(tuple(float(r[f"s{i}_{c}"]) / n for c in columns) if n else None)
+    return means, sizes, float(r["d"] or 0.0)
 
 
 def _close(a, b) -> bool:
@@ -114,12 +114,14 @@ def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
     columns = list(columns)
     vec = features.select(*[F.col(c).cast("double").alias(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        distinct = vec.distinct().limit(2).count()
-        if distinct == 0:
+        # Count and per-column range in one pass: no rows, or one distinct vector, need no training.
+        r = vec.agg(F.count(F.lit(1)).alias("n"),
+                    *[F.min(c).alias(f"lo_{c}") for c in columns],
+                    *[F.max(c).alias(f"hi_{c}") for c in columns]).collect()[0]
+        if r["n"] == 0:
             return TwoMeansModel(columns)
-        if distinct == 1:
-            r = vec.agg(*[F.first(c).alias(c) for c in columns], F.count(F.lit(1)).alias("n")).collect()[0]
-            return TwoMeansModel(columns, [tuple(float(r[c]) for c in columns)], [int(r["n"])], 0.0)
+        if all(r[f"lo_{c}"] == r[f"hi_{c}"] for c in columns):
+            return TwoMeansModel(columns, [tuple(float(r[f"lo_{c}"]) for c in columns)], [int(r["n"])], 0.0)
 
         assembled = VectorAssembler(inputCols=columns, outputCol="features").transform(vec)
         km = KMeans(k=2, maxIter=max_iter, seed=seed, featuresCol="features").fit(assembled)
@@ -128,19 +130,18 @@ def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
             centres = _farthest_pair(vec, columns, centres[0] if centres else None)
         centres.sort(key=lambda c: _order_key(c, columns))
 
-        sizes, cost = [0, 0], 0.0
         for _ in range(refine_iter):
             means, sizes, cost = _lloyd_step(vec, centres, columns)
+            if means[0] is not None and means[1] is not None and all(
+                    _close(a, b) for a, b in zip(means, centres)):
+                # Fixed point: the centres are the means of the clients nearest to them.
+                return TwoMeansModel(columns, means, sizes, cost)
             if means[0] is None or means[1] is None:
                 kept = means[0] if means[0] is not None else means[1]
                 means = _farthest_pair(vec, columns, kept)
-            means.sort(key=lambda c: _order_key(c, columns))
-            done = all(_close(a, b) for a, b in zip(means, centres))
-            centres = means
-            if done:
-                break
+            centres = sorted(means, key=lambda c: _order_key(c, columns))
         means, sizes, cost = _lloyd_step(vec, centres, columns)
-        return TwoMeansModel(columns, [m for m in means], sizes, cost)
+        return TwoMeansModel(columns, means, sizes, cost)
     finally:
         vec.unpersist()
 

@@ -122,4 +122,9 @@ def fact_key_conflicts(requests: DataFrame) -> DataFrame:
 
 def surrogate_key(*cols: str) -> Column:
     """A stable row key for appended results, so that a replayed batch rewrites the same rows."""
-    return F.md5(F.concat_ws(":", *[F.col(c).cast("string") for c in cols]))
+    return surrogate_key_of(*[F.col(c) for c in cols])
+
+
+def surrogate_key_of(*cols: Column) -> Column:
+    """md5 of the values joined by ':'; the same inputs always give the same key."""
+    return F.md5(F.concat_ws(":", *[c.cast("string") for c in cols]))
