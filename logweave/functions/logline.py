@@ -56,22 +56,23 @@ def local_wallclock(parts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> tu
     """(UTC instant, local wall-clock) of fields 0 and 1, both NULL unless they form a real date-time.
 
     Valid is ``yyyy-MM-dd`` then ``H:mm:ss`` or ``HH:mm:ss`` with hour 0-23 and minute and second
-    0-59, no fraction. Impossible dates such as 30 February give NULL. The instant is built in
-    UTC explicitly and the local clock is a timestamp without zone, so neither depends on the
-    session time zone.
+    0-59, no fraction. Impossible dates such as 30 February give NULL. The wall clock is a
+    timestamp without zone and the instant is its epoch day and seconds, so neither depends on
+    the session time zone.
     """
     d = field(parts, DATE_FIELD)
     t = field(parts, TIME_FIELD)
     shape_ok = d.rlike(_DATE_RE) & t.rlike(_TIME_RE)
-    hms = F.split(t, ":", 3)
+    # With the shape checked, the parts sit at fixed offsets; the hour has one or two digits.
     y = F.substring(d, 1, 4).cast("int")
     mo = F.substring(d, 6, 2).cast("int")
     dd = F.substring(d, 9, 2).cast("int")
-    h = F.get(hms, 0).cast("int")
-    mi = F.get(hms, 1).cast("int")
-    s = F.get(hms, 2).cast("int")
-    utc = F.when(shape_ok, F.try_make_timestamp(y, mo, dd, h, mi, s, F.lit("UTC")))
+    h = F.when(F.length(t) == 7, F.substring(t, 1, 1)).otherwise(F.substring(t, 1, 2)).cast("int")
+    mi = F.substring(t, -5, 2).cast("int")
+    s = F.substring(t, -2, 2).cast("int")
     wall = F.when(shape_ok, F.try_make_timestamp_ntz(y, mo, dd, h, mi, s))
+    seconds = F.unix_date(F.to_date(wall)).cast("bigint") * 86400 + h * 3600 + mi * 60 + s
+    utc = F.timestamp_seconds(seconds)
     local = wall + F.make_dt_interval(hours=F.lit(offset_hours))
     return utc, local
 

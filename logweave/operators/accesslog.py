@@ -7,6 +7,8 @@ written together from one persisted frame.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ KIND_DIRECTIVE = "directive"
 KIND_REQUEST = "request"
 KIND_REJECT = "reject"
 
+_observations = itertools.count()
+
 
 def drop_staging(lines: DataFrame) -> DataFrame:
     """Keep lines of complete files only; hidden, '_' and '._COPYING_' files are staging copies."""
@@ -35,40 +39,61 @@ def classify_lines(lines: DataFrame, offset_hours: int = L.LOCAL_OFFSET_HOURS) -
 
     Adds ``kind`` ('directive', 'request' or 'reject'), ``reason`` for rejects ('blank', 'short'
     or 'bad_time') and the request columns (NULL on other lines). Other input columns are kept.
+
+    The work is staged in successive projections (split once, then the time fields, then the
+    validity test), each step referring to the previous step's columns. Catalyst keeps such
+    projections apart when collapsing them would repeat a costly expression, so every line is
+    split and parsed once however many columns use the result.
     """
-    line = F.coalesce(F.col("line"), F.lit(""))
-    parts = L.fields(line)
-    utc, local = L.local_wallclock(parts, offset_hours)
-    directive = L.is_directive(line)
-    short = F.size(parts) < L.MIN_FIELDS
-    ok = ~directive & ~short & utc.isNotNull()
+    keep = list(lines.columns)
+    f = F.col("_f")
+    staged = (
+        lines.withColumn("_line", F.coalesce(F.col("line"), F.lit("")))
+        .withColumn("_f", L.fields(F.col("_line")))
+    )
+    staged = staged.select("*", *[c.alias(n) for n, c in zip(("_utc", "_local"), L.local_wallclock(f, offset_hours))])
+    staged = staged.select(
+        "*",
+        L.is_directive(F.col("_line")).alias("_directive"),
+        (F.size(f) < L.MIN_FIELDS).alias("_short"),
+    ).withColumn("_ok", ~F.col("_directive") & ~F.col("_short") & F.col("_utc").isNotNull())
+    ok = F.col("_ok")
     kind = (
-        F.when(directive, F.lit(KIND_DIRECTIVE))
+        F.when(F.col("_directive"), F.lit(KIND_DIRECTIVE))
         .when(ok, F.lit(KIND_REQUEST))
         .otherwise(F.lit(KIND_REJECT))
     )
     reason = (
-        F.when(directive | ok, F.lit(None).cast("string"))
-        .when(line == "", F.lit("blank"))
-        .when(short, F.lit("short"))
+        F.when(F.col("_directive") | ok, F.lit(None).cast("string"))
+        .when(F.col("_line") == "", F.lit("blank"))
+        .when(F.col("_short"), F.lit("short"))
         .otherwise(F.lit("bad_time"))
     )
 
     def req(c):
         return F.when(ok, c)
 
-    return lines.select(
-        "*",
+    classified = staged.select(
+        *keep,
         kind.alias("kind"),
         reason.alias("reason"),
-        req(L.field(parts, L.IP_FIELD)).alias("ip"),
-        req(utc).alias("ts"),
-        req(L.visit_time(local)).alias("visit_time"),
-        req(F.hour(local)).alias("hour"),
-        req(L.field(parts, L.METHOD_FIELD)).alias("method"),
-        req(L.field(parts, L.URL_FIELD)).alias("url"),
-        req(L.field(parts, L.QUERY_FIELD)).alias("query"),
-        req(L.field(parts, L.STATUS_FIELD)).alias("status"),
+        req(L.field(f, L.IP_FIELD)).alias("ip"),
+        req(F.col("_utc")).alias("ts"),
+        req(L.visit_time(F.col("_local"))).alias("visit_time"),
+        req(F.hour(F.col("_local"))).alias("hour"),
+        req(L.field(f, L.METHOD_FIELD)).alias("method"),
+        req(L.field(f, L.URL_FIELD)).alias("url"),
+        req(L.field(f, L.QUERY_FIELD)).alias("query"),
+        req(L.field(f, L.STATUS_FIELD)).alias("status"),
+    )
+    # Line counts per kind are observed as query metrics. The observation also keeps later
+    # filters on ``kind`` above this point: pushed below, they would re-parse every line.
+    return classified.observe(
+        f"log_lines_{next(_observations)}",
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == KIND_REQUEST).alias("requests"),
+        F.count_if(F.col("kind") == KIND_REJECT).alias("rejects"),
+        F.count_if(F.col("kind") == KIND_DIRECTIVE).alias("directives"),
     )
 
 

@@ -194,11 +194,12 @@ def resource_only_clients(requests: DataFrame, suffix: str = L.PAGE_SUFFIX) -> D
     )
 
 
-# Relative standard deviation of the HyperLogLog++ sketches. 0.5% for a single global count
-# (its allowed error of 2% is four standard deviations) and 1% per client (5% allowed), where a
-# sketch is kept per group and its size matters.
+# Relative standard deviation of the global HyperLogLog++ sketch: the allowed 2% is four deviations.
 GLOBAL_RSD = 0.005
-PER_GROUP_RSD = 0.01
+# Per-client sketches are DataSketches HLL with 2^14 buckets (about 0.8% standard error); small
+# sets stay in the sketch's exact-coupon mode, so light clients are counted exactly, and the
+# allowed 5% per row is over six deviations for heavy ones.
+PER_GROUP_LG_K = 14
 
 
 def approx_total_distinct_pages(requests: DataFrame, suffix: str = L.PAGE_SUFFIX,
@@ -210,13 +211,13 @@ def approx_total_distinct_pages(requests: DataFrame, suffix: str = L.PAGE_SUFFIX
 
 
 def approx_pages_per_client(requests: DataFrame, suffix: str = L.PAGE_SUFFIX,
-                            rsd: float = PER_GROUP_RSD) -> DataFrame:
+                            lg_k: int = PER_GROUP_LG_K) -> DataFrame:
     """Estimated distinct page urls per client: a fixed-size sketch per client instead of a
     shuffle of every distinct (client, url) pair, which matters for heavy crawlers."""
     return (
         page_requests(requests, suffix)
         .groupBy("ip")
-        .agg(F.approx_count_distinct("url", rsd).cast("double").alias("page_count_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).cast("double").alias("page_count_est"))
     )
 
 
