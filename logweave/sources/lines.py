@@ -66,11 +66,7 @@ def log_files(spark: SparkSession, root: str, pattern: str = "*/*/*") -> DataFra
     Each file is read whole so that lines keep their numbers. Staging files are skipped by
     Spark's file listing, exactly as the streaming reader skips them.
     """
-    files = (
-        spark.read.option("wholetext", "true")
-        .text(f"{root.rstrip('/')}/{pattern}")
-        .select("value", "_metadata")
-    )
+    files = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True).select("value", "_metadata")
     return explode_whole_files(files, root)
 
 
