@@ -194,19 +194,19 @@ def resource_only_clients(requests: DataFrame, suffix: str = L.PAGE_SUFFIX) -> D
     )
 
 
-# Relative standard deviation of the global HyperLogLog++ sketch: the allowed 2% is four deviations.
-GLOBAL_RSD = 0.005
-# Per-client sketches are DataSketches HLL with 2^14 buckets (about 0.8% standard error); small
-# sets stay in the sketch's exact-coupon mode, so light clients are counted exactly, and the
-# allowed 5% per row is over six deviations for heavy ones.
+# DataSketches HLL sizes (log2 of the bucket count). A global count uses 2^16 buckets, about
+# 0.4% standard error, so the allowed 2% is five deviations; a sketch is 32 KB per task.
+# Per-client sketches use 2^14 buckets (about 0.8%, the allowed 5% is over six deviations);
+# small sets stay in the sketch's exact-coupon mode, so light clients are counted exactly.
+GLOBAL_LG_K = 16
 PER_GROUP_LG_K = 14
 
 
 def approx_total_distinct_pages(requests: DataFrame, suffix: str = L.PAGE_SUFFIX,
-                                rsd: float = GLOBAL_RSD) -> DataFrame:
-    """Estimated number of distinct page urls, from one HyperLogLog++ sketch merged across tasks."""
+                                lg_k: int = GLOBAL_LG_K) -> DataFrame:
+    """Estimated number of distinct page urls, from one HLL sketch per task merged once."""
     return page_requests(requests, suffix).agg(
-        F.approx_count_distinct("url", rsd).cast("double").alias("total_pages_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).cast("double").alias("total_pages_est")
     )
 
 

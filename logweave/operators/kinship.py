@@ -12,11 +12,11 @@ any join that only needs counts, and adaptive execution splits skewed join parti
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweave.functions.text import composite_key
-from logweave.session import checkpoint_root
+from logweave.session import scratch_dir
 from logweave.sources.lines import delimited_columns
 
 KEY_SEP = ":"
@@ -120,19 +120,30 @@ def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFram
 
     Breadth-first, one generation per round: the newest pairs are extended by one edge, pairs
     already known are removed with an anti-join, and the rest become the next frontier. Each
-    round's new pairs are checkpointed to the shared checkpoint folder, which cuts the lineage
-    and lets a lost executor recompute only the current round; the result is the union of the
-    rounds, so nothing is rewritten. Cycles end because known pairs are never extended twice.
+    round's new pairs are written as a Parquet table in the shared checkpoint folder, which cuts
+    the lineage, lets a lost executor recompute only the current round and is fast to read back;
+    the result is the union of the rounds, so nothing is rewritten. Cycles end because known
+    pairs are never extended twice.
     """
-    checkpoint_root(edges.sparkSession)
+    spark = edges.sparkSession
+    run = scratch_dir(spark, "ancestor_closure")
     e = (
         edges.where(F.col("child").isNotNull() & F.col("parent").isNotNull())
         .select(F.col("child").alias("_c"), F.col("parent").alias("_p"))
         .distinct()
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    first = e.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor"),
-                     F.lit(1).cast("bigint").alias("depth")).checkpoint(eager=True)
+
+    def save(df: DataFrame, depth: int) -> tuple[DataFrame, int]:
+        # The round's size is observed while it is written: no extra job to test emptiness.
+        found = Observation()
+        path = f"{run}/depth={depth}"
+        df.select("descendant", "ancestor").observe(found, F.count(F.lit(1)).alias("n")).write.parquet(path)
+        level = spark.read.schema("descendant string, ancestor string").parquet(path).withColumn(
+            "depth", F.lit(depth).cast("bigint"))
+        return level, int(found.get["n"])
+
+    first, _ = save(e.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor")), 1)
     levels = [first]
     frontier = first
     depth = 1
@@ -145,12 +156,8 @@ def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFram
             )
             known = _union(levels).select("descendant", "ancestor")
             depth += 1
-            new = (
-                step.join(known, ["descendant", "ancestor"], "left_anti")
-                .select("descendant", "ancestor", F.lit(depth).cast("bigint").alias("depth"))
-                .checkpoint(eager=True)
-            )
-            if new.isEmpty():
+            new, n = save(step.join(known, ["descendant", "ancestor"], "left_anti"), depth)
+            if n == 0:
                 break
             levels.append(new)
             frontier = new

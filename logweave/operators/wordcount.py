@@ -41,13 +41,14 @@ def word_count(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-# Relative standard deviation of the distinct-word sketch: the allowed 2% is four deviations.
-DISTINCT_RSD = 0.005
+# The distinct-word sketch has 2^16 buckets: about 0.4% standard error, the allowed 2% being
+# five deviations, in 32 KB per task.
+DISTINCT_LG_K = 16
 
 
-def approx_distinct_words(words: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated number of distinct words: one HyperLogLog++ sketch per task, merged once."""
-    return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words_est"))
+def approx_distinct_words(words: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated number of distinct words: one HLL sketch per task, merged once."""
+    return words.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_words_est"))
 
 
 # Items tracked by the frequent-items sketch. Its error bound is about 3.5 / (tracked / 0.75)
