@@ -79,6 +79,7 @@ def classify_lines(lines: DataFrame, offset_hours: int = L.LOCAL_OFFSET_HOURS) -
         reason.alias("reason"),
         req(L.field(f, L.IP_FIELD)).alias("ip"),
         req(F.col("_utc")).alias("ts"),
+        req(F.col("_local")).alias("local_ts"),
         req(L.visit_time(F.col("_local"))).alias("visit_time"),
         req(F.hour(F.col("_local"))).alias("hour"),
         req(L.field(f, L.METHOD_FIELD)).alias("method"),

@@ -125,7 +125,11 @@ def client_features(requests: DataFrame, suffix: str = L.PAGE_SUFFIX) -> DataFra
     """The three crawler features per client, over all given requests as one batch."""
     pairs = _client_url_pairs(requests, (), suffix)
     per_ip = _features_from_pairs(pairs, ())
-    total = pairs.where(F.col("is_page")).agg(F.count_distinct("url").cast("double")).scalar()
+    # The page total reads the same (client, url) reduction. Referring to hours_mask (never NULL
+    # on a page) keeps that reduction identical in both places, so Spark reuses its shuffle
+    # instead of parsing the log a second time.
+    pages = pairs.where(F.col("is_page") & F.col("hours_mask").isNotNull())
+    total = pages.agg(F.count_distinct("url").cast("double")).scalar()
     return per_ip.select(
         "ip",
         (F.col("page_count").cast("double") / total).alias("page_ratio"),
@@ -142,7 +146,10 @@ def client_features_by(requests: DataFrame, by: Sequence[str], suffix: str = L.P
     by = list(by)
     pairs = _client_url_pairs(requests, by, suffix)
     per_ip = _features_from_pairs(pairs, by)
-    totals = pairs.where(F.col("is_page")).groupBy(*by).agg(F.count_distinct("url").alias("total_pages"))
+    # As in client_features: hours_mask keeps the two uses of the reduction identical, so its
+    # shuffle is computed once.
+    pages = pairs.where(F.col("is_page") & F.col("hours_mask").isNotNull())
+    totals = pages.groupBy(*by).agg(F.count_distinct("url").alias("total_pages"))
     return per_ip.join(totals, by).select(
         *by,
         "ip",

@@ -10,7 +10,7 @@ from logweave.operators.facts import keyed_upsert
 from logweave.session import checkpoint_root
 from logweave.sources.exports import delimited_export
 from logweave.sources.lines import delimited_columns, read_table
-from logweave.sources.tables import DEFAULT_DATABASE, ensure_database, reset_table, table_reload
+from logweave.sources.tables import DEFAULT_DATABASE, ensure_database, keyed_table_scan, reset_table, table_reload
 
 KIN_TABLE = "kin_lines"
 
@@ -82,3 +82,9 @@ def two_hop_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bag of two-hop paths, without the table load and export."""
     return K.two_hop_paths(kin_edges(spark, data_dir)).select(
         F.col("grandchild"), F.col("grandparent"))
+
+
+def keyed_edges_scan(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Load the keyed edge table, then read it back with its cells renamed to columns."""
+    kin_keyed_load(spark, data_dir, database)
+    return keyed_table_scan(spark, "kin_keyed_edges", {"child": "childname", "parent": "parentname"}, database)

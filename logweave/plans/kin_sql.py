@@ -58,3 +58,6 @@ KIN_KEY_COLLISIONS_SQL = f"""WITH {_EDGES}
 SELECT child || ':' || parent AS row_key, count(*) AS pairs
 FROM (SELECT DISTINCT child, parent FROM edges WHERE child IS NOT NULL AND parent IS NOT NULL)
 GROUP BY 1 HAVING count(*) > 1"""
+
+KEYED_EDGES_SCAN_SQL = f"""WITH {_EDGES}, {_KEYED}
+SELECT row_key, child AS childname, parent AS parentname FROM kedges"""

@@ -17,7 +17,7 @@ from logweave.operators import features as FE
 from logweave.operators.clustering import fit_two_means
 from logweave.session import checkpoint_root, use_utc
 from logweave.sources.lines import read_table
-from logweave.sources.tables import DEFAULT_DATABASE, table_reload
+from logweave.sources.tables import DEFAULT_DATABASE, append_batch, table_reload
 
 LOG_TABLE = "weblog_lines"
 FACT_STORE_TABLE = "fact_store"
@@ -183,12 +183,12 @@ def crawler_detection_batch(spark: SparkSession, data_dir: str, database: str =
                 "batch_id", "ip", "page_ratio", "has_resource", "active_hours",
                 F.col("cluster").cast("int").alias("cluster"),
             )
-            stored = table_reload(scores, "client_scores", database)
+            stored = append_batch(scores, "client_scores", database)
         finally:
             feats.unpersist()
     finally:
         classified.unpersist()
-    return stored.select("ip", "page_ratio", "has_resource", "active_hours", "cluster")
+    return stored.where(F.col("batch_id") == 0).select("ip", "page_ratio", "has_resource", "active_hours", "cluster")
 
 
 def crawler_like_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,3 +229,35 @@ def log_fact_merge(spark: SparkSession, data_dir: str, database: str = DEFAULT_D
         return table_reload(merged, "merged_facts", database)
     finally:
         classified.unpersist()
+
+
+def log_drop_directives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the complete log files without the '#' directive lines."""
+    return A.drop_directives(A.drop_staging(log_lines(spark, data_dir))).select("file_name", "line_no", "line")
+
+
+def log_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: local wall-clock time (UTC+8, no zone), its text form and its hour."""
+    c = A.classify_lines(A.drop_staging(log_lines(spark, data_dir)))
+    return c.where(F.col("kind") == A.KIND_REQUEST).select("file_name", "line_no", "local_ts", "visit_time", "hour")
+
+
+def composite_row_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per request: its fact row key, ip || visit_time || url with no separator."""
+    return FT.with_fact_key(requests(spark, data_dir)).select("file_name", "line_no", "row_key")
+
+
+def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the log's request facts, as one newer batch, into the current fact store."""
+    use_utc(spark)
+    current = FT.fact_store_current(read_table(spark, data_dir, FACT_STORE_TABLE))
+    updates = FT.with_fact_key(requests(spark, data_dir))
+    return FT.keyed_upsert(current, updates, "row_key", FT.FACT_VALUES, order=("file_name", "line_no"))
+
+
+def client_scores_table(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The scored client table after a whole-log run: one row per client and batch under a
+    key derived from both."""
+    crawler_detection_batch(spark, data_dir, database)
+    return spark.table(f"`{database}`.`client_scores`").select(
+        "row_key", "batch_id", "ip", "page_ratio", "has_resource", "active_hours", "cluster")

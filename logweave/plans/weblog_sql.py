@@ -22,6 +22,7 @@ src AS (
   FROM cls WHERE NOT starts_with(line, '#')
 ), requests AS (
   SELECT file_name, line_no, f[10] AS ip, ts,
+         ts + INTERVAL 8 HOUR AS local_ts,
          strftime(ts + INTERVAL 8 HOUR, '%Y-%m-%d %-H:%M:%S') AS visit_time,
          CAST(hour(ts + INTERVAL 8 HOUR) AS INTEGER) AS hour,
          f[5] AS method, f[6] AS url, f[7] AS query, f[12] AS status,
@@ -175,3 +176,21 @@ SELECT row_key, ip, visit_time, status, method, url, query, true AS from_log FRO
 UNION ALL
 SELECT row_key, ip, visit_time, status, method, url, query, false AS from_log FROM store
 WHERE row_key NOT IN (SELECT row_key FROM log)"""
+
+LOG_DROP_DIRECTIVES_SQL = r"""
+SELECT file_name, line_no, line FROM weblog_lines
+WHERE NOT (regexp_matches(file_name, '(^|/)[._][^/]*$') OR suffix(file_name, '._COPYING_'))
+  AND NOT starts_with(coalesce(line, ''), '#')"""
+
+LOG_LOCAL_TIME_SQL = f"""WITH {_REQUESTS}
+SELECT file_name, line_no, local_ts, visit_time, hour FROM requests"""
+
+COMPOSITE_ROW_KEY_SQL = f"""WITH {_REQUESTS}
+SELECT file_name, line_no, ip || visit_time || url AS row_key FROM requests"""
+
+FACT_UPSERT_SQL = f"""WITH {_REQUESTS}, {_LOG_FACTS},
+store AS ({FACT_STORE_CURRENT_SQL})
+SELECT row_key, ip, visit_time, status, method, url, query FROM log
+UNION ALL
+SELECT row_key, ip, visit_time, status, method, url, query FROM store
+WHERE row_key NOT IN (SELECT row_key FROM log)"""

@@ -20,12 +20,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
+def text_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataFrame:
     """Every line of a file, a directory or a glob of text files, as ``line``.
 
-    Spark's text source skips names starting with '.' or '_' and ending with '._COPYING_'.
+    Lines end at line feeds only, so a carriage return stays part of its line. Spark's text
+    source skips names starting with '.' or '_' and ending with '._COPYING_'. With
+    ``with_file`` the file path is kept as ``file_path``.
     """
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    df = spark.read.text(path, lineSep="\n")
+    if with_file:
+        return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+    return df.withColumnRenamed("value", "line")
 
 
 def _relative_name(path_col, root: str):

@@ -71,3 +71,17 @@ def keyed_table_scan(spark: SparkSession, table: str, mapping: Mapping[str, str]
     """Read a keyed table with chosen cells renamed: ``mapping`` is {stored column: new name}."""
     t = spark.table(qualified(database, table))
     return t.select(t[key], *[t[c].alias(n) for c, n in mapping.items()])
+
+
+def append_batch(df: DataFrame, table: str, database: str = DEFAULT_DATABASE, partition: str = "batch_id") -> DataFrame:
+    """Append ``df`` to a table partitioned by ``partition``, replacing only the partitions it holds.
+
+    Results accumulate over batches, and writing a batch again replaces its own rows instead of
+    adding them twice.
+    """
+    spark = df.sparkSession
+    cols = [c for c in df.columns if c != partition] + [partition]
+    ordered = df.select(*cols)
+    name = ensure_table(spark, ordered, table, database, partition_by=(partition,))
+    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    return spark.table(name)
