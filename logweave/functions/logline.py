@@ -94,3 +94,8 @@ def is_page(url: Column, suffix: str = PAGE_SUFFIX) -> Column:
 def hour_bit(hour: Column) -> Column:
     """A one-bit mask for an hour of day; OR-ing masks and counting bits gives distinct hours."""
     return F.call_function("shiftleft", F.lit(1), hour)
+
+
+def hour_of_visit_time(visit: Column) -> Column:
+    """The hour of a ``yyyy-MM-dd H:mm:ss`` local time text."""
+    return F.split(F.get(F.split(visit, " ", 2), 1), ":", 2).getItem(0).cast("int")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweave.functions import logline as L
@@ -34,11 +34,14 @@ def drop_directives(lines: DataFrame) -> DataFrame:
     return lines.where(~F.coalesce(L.is_directive(F.col("line")), F.lit(False)))
 
 
-def classify_lines(lines: DataFrame, offset_hours: int = L.LOCAL_OFFSET_HOURS) -> DataFrame:
+def classify_lines(lines: DataFrame, offset_hours: int = L.LOCAL_OFFSET_HOURS,
+                   observation: Observation | None = None) -> DataFrame:
     """Classify each line and parse the request fields.
 
     Adds ``kind`` ('directive', 'request' or 'reject'), ``reason`` for rejects ('blank', 'short'
     or 'bad_time') and the request columns (NULL on other lines). Other input columns are kept.
+    The counts of lines, requests, rejects and directives are observed as query metrics, into
+    ``observation`` when one is given.
 
     The work is staged in successive projections (split once, then the time fields, then the
     validity test), each step referring to the previous step's columns. Catalyst keeps such
@@ -90,7 +93,7 @@ def classify_lines(lines: DataFrame, offset_hours: int = L.LOCAL_OFFSET_HOURS) -
     # Line counts per kind are observed as query metrics. The observation also keeps later
     # filters on ``kind`` above this point: pushed below, they would re-parse every line.
     return classified.observe(
-        f"log_lines_{next(_observations)}",
+        observation if observation is not None else f"log_lines_{next(_observations)}",
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == KIND_REQUEST).alias("requests"),
         F.count_if(F.col("kind") == KIND_REJECT).alias("rejects"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import whitespace_tokens
 from logweave.operators import wordcount as WC
-from logweave.session import checkpoint_root
+from logweave.session import materialize
 from logweave.sources.exports import sorted_counts_export, stamped_counts_export
 from logweave.sources.lines import read_table
 from logweave.sources.tables import DEFAULT_DATABASE, ensure_database
@@ -54,10 +54,9 @@ def word_count_stamped_export(spark: SparkSession, data_dir: str, base_dir: str
     ``word_count_results_<epoch ms>``; earlier folders are kept. Returns the counts written.
 
     Tokens may hold carriage returns, which a text reader would split, so the counts are
-    checkpointed once and both written and returned from the checkpoint.
+    written once as a table in the checkpoint folder, then both exported and returned from it.
     """
-    checkpoint_root(spark)
-    counts = WC.word_count(WC.single_space_words(corpus_lines(spark, data_dir))).checkpoint(eager=True)
+    counts = materialize(WC.word_count(WC.single_space_words(corpus_lines(spark, data_dir))), "word_counts")
     stamped_counts_export(counts, base_dir or _export_base(spark, database), run_id)
     return counts
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators import kinship as K
 from logweave.operators.facts import keyed_upsert
-from logweave.session import checkpoint_root
+from logweave.session import materialize
 from logweave.sources.exports import delimited_export
 from logweave.sources.lines import delimited_columns, read_table
 from logweave.sources.tables import DEFAULT_DATABASE, ensure_database, keyed_table_scan, reset_table, table_reload
@@ -52,9 +52,9 @@ def selfjoin_keyed_store(spark: SparkSession, data_dir: str, database: str = DEF
     keyed = kin_keyed_load(spark, data_dir, database)
     pairs = K.two_hop_keyed(keyed)
     name = reset_table(spark, pairs, "kin_keyed_pairs", database)
-    checkpoint_root(spark)
-    # The upsert reads the table it replaces, so its result is checkpointed first.
-    merged = keyed_upsert(spark.table(name), pairs, "row_key", ["grandchild", "grandparent"]).checkpoint(eager=True)
+    # The upsert reads the table it replaces, so its result is written aside first.
+    merged = materialize(keyed_upsert(spark.table(name), pairs, "row_key", ["grandchild", "grandparent"]),
+                         "kin_keyed_pairs")
     return table_reload(merged, "kin_keyed_pairs", database)
 
 

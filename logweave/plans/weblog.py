@@ -8,14 +8,15 @@ and returns its result as a DataFrame. Jobs that keep state write it to catalog
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logweave.functions import logline as L
 from logweave.operators import accesslog as A
 from logweave.operators import facts as FT
 from logweave.operators import features as FE
 from logweave.operators.clustering import fit_two_means
-from logweave.session import checkpoint_root, use_utc
+from logweave.session import materialize, use_utc
 from logweave.sources.lines import read_table
 from logweave.sources.tables import DEFAULT_DATABASE, append_batch, table_reload
 
@@ -166,34 +167,54 @@ def crawler_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         feats.unpersist()
 
 
+def _write_facts_and_rejects(spark: SparkSession, lines: DataFrame, facts_of, facts_table: str,
+                             database: str) -> DataFrame:
+    """Write the fact table built by ``facts_of(requests)`` and the quarantine of malformed lines.
+
+    Nothing is cached: the log is parsed once for the facts, while the line kinds are observed;
+    a second pass writes the quarantine only when that pass saw a malformed line.
+    """
+    kinds = Observation("log_line_kinds")
+    classified = A.classify_lines(A.drop_staging(lines), observation=kinds)
+    facts = table_reload(facts_of(A.requests_of(classified)), facts_table, database)
+    rejects = A.rejects_of(A.classify_lines(A.drop_staging(lines)))
+    if not kinds.get.get("rejects", 1):
+        rejects = spark.createDataFrame([], rejects.schema)
+    table_reload(rejects, "request_rejects", database)
+    return facts
+
+
+def features_from_facts(facts: DataFrame) -> DataFrame:
+    """Crawler features from the keyed fact table.
+
+    Collapsing requests with the same (ip, local second, url) keeps every client's set of urls,
+    of resource requests and of local hours, so these features equal those of the requests.
+    """
+    return FE.client_features(facts.select("ip", "url", L.hour_of_visit_time(F.col("visit_time")).alias("hour")))
+
+
 def crawler_detection_batch(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The whole log as one batch: write the request fact table and the quarantine, cluster the
     clients and write the scored client table; return the scores."""
     lines = log_lines(spark, data_dir)
-    classified = A.classify_lines(A.drop_staging(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = _write_facts_and_rejects(spark, lines, lambda r: FT.request_facts(r).select(*FT.FACT_COLUMNS),
+                                     "request_facts", database)
+    feats = features_from_facts(facts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        reqs = A.requests_of(classified)
-        table_reload(FT.request_facts(reqs).select(*FT.FACT_COLUMNS), "request_facts", database)
-        table_reload(A.rejects_of(classified), "request_rejects", database)
-        feats = FE.client_features(reqs).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            model = fit_two_means(feats)
-            scores = model.assign(feats.withColumn("batch_id", F.lit(0).cast("bigint"))).select(
-                FT.surrogate_key("batch_id", "ip").alias("row_key"),
-                "batch_id", "ip", "page_ratio", "has_resource", "active_hours",
-                F.col("cluster").cast("int").alias("cluster"),
-            )
-            stored = append_batch(scores, "client_scores", database)
-        finally:
-            feats.unpersist()
+        model = fit_two_means(feats)
+        scores = model.assign(feats.withColumn("batch_id", F.lit(0).cast("bigint"))).select(
+            FT.surrogate_key("batch_id", "ip").alias("row_key"),
+            "batch_id", "ip", "page_ratio", "has_resource", "active_hours",
+            F.col("cluster").cast("int").alias("cluster"),
+        )
+        stored = append_batch(scores, "client_scores", database)
     finally:
-        classified.unpersist()
+        feats.unpersist()
     return stored.where(F.col("batch_id") == 0).select("ip", "page_ratio", "has_resource", "active_hours", "cluster")
 
 
 def crawler_like_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients of the crawler-like cluster (cluster 1) with their features; none with one cluster."""
-    checkpoint_root(spark)
     feats = _persisted_features(spark, data_dir)
     try:
         model = fit_two_means(feats)
@@ -201,34 +222,22 @@ def crawler_like_clients(spark: SparkSession, data_dir: str) -> DataFrame:
             out = feats.where(F.lit(False))
         else:
             out = model.assign(feats).where(F.col("cluster") == 1)
-        # One row per crawler-like client: small, so it is checkpointed before the features are freed.
-        return out.select("ip", "page_ratio", "has_resource", "active_hours").checkpoint(eager=True)
+        # Written once before the features are freed, so the result does not recompute them.
+        return materialize(out.select("ip", "page_ratio", "has_resource", "active_hours"), "crawler_like_clients")
     finally:
         feats.unpersist()
 
 
 def request_fact_rebuild(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Reset and reload the keyed fact table from the whole log read as one batch; quarantine rejects."""
-    lines = log_lines(spark, data_dir)
-    classified = A.classify_lines(A.drop_staging(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table_reload(A.rejects_of(classified), "request_rejects", database)
-        return table_reload(FT.request_facts(A.requests_of(classified)), "request_facts", database)
-    finally:
-        classified.unpersist()
+    return _write_facts_and_rejects(spark, log_lines(spark, data_dir), FT.request_facts, "request_facts", database)
 
 
 def log_fact_merge(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Merge the whole log, as one newer batch, into the current fact store; write the result."""
-    lines = log_lines(spark, data_dir)
-    classified = A.classify_lines(A.drop_staging(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        table_reload(A.rejects_of(classified), "request_rejects", database)
-        current = FT.fact_store_current(read_table(spark, data_dir, FACT_STORE_TABLE))
-        merged = FT.log_fact_merge(current, A.requests_of(classified))
-        return table_reload(merged, "merged_facts", database)
-    finally:
-        classified.unpersist()
+    current = FT.fact_store_current(read_table(spark, data_dir, FACT_STORE_TABLE))
+    return _write_facts_and_rejects(spark, log_lines(spark, data_dir), lambda r: FT.log_fact_merge(current, r),
+                                    "merged_facts", database)
 
 
 def log_drop_directives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Session settings the jobs rely on.
 
 All jobs compute in UTC, so the session time zone is pinned before any timestamp is parsed or
-shown. Lineage is cut with reliable checkpoints in the shared folder named by
+shown. Lineage is cut by writing Parquet tables in the shared folder named by
 ``spark.checkpoint.dir``; a folder of our own is chosen only when the session has none.
 """
 
@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -63,3 +63,12 @@ def is_local(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a new folder under the shared checkpoint root and
+    return a DataFrame reading it: the lineage is cut, and reads are columnar."""
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -83,5 +83,12 @@ def append_batch(df: DataFrame, table: str, database: str = DEFAULT_DATABASE, pa
     cols = [c for c in df.columns if c != partition] + [partition]
     ordered = df.select(*cols)
     name = ensure_table(spark, ordered, table, database, partition_by=(partition,))
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    # Catalog inserts take the overwrite mode from the session, not from write options.
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        ordered.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set(key, before)
     return spark.table(name)

@@ -153,3 +153,34 @@ def test_keyed_store_rerun_changes_nothing(spark):
     simple = {p for p in pairs if ":" not in p[0] and ":" not in p[1]}
     keyed = {(g, p) for _, g, p in first if ":" not in g and ":" not in p}
     assert keyed == simple
+
+
+def test_text_scan_keeps_carriage_returns(spark, scratch_dir):
+    from logweave.sources.lines import text_lines
+
+    folder = os.path.join(scratch_dir, "text")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, "a.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("one\r\ntwo  words\n\n\tlast")
+    with open(os.path.join(folder, ".hidden.txt"), "w", encoding="utf-8") as fh:
+        fh.write("skipped\n")
+    got = Counter(r["line"] for r in text_lines(spark, folder).collect())
+    assert got == Counter(["one\r", "two  words", "", "\tlast"])
+
+
+def test_append_batch_replaces_only_its_batch(spark):
+    from logweave.sources.tables import append_batch
+
+    rows = spark.createDataFrame([(0, "a", 1.0), (0, "b", 2.0)], "batch_id bigint, ip string, v double")
+    append_batch(rows, "append_check", "logweave_test")
+    append_batch(rows.withColumn("batch_id", F.lit(1).cast("bigint")), "append_check", "logweave_test")
+    out = append_batch(rows.where(F.col("ip") == "a"), "append_check", "logweave_test")
+    got = sorted((r["batch_id"], r["ip"]) for r in out.collect())
+    assert got == [(0, "a"), (1, "a"), (1, "b")]
+
+
+def test_keyed_scan_renames_cells(spark):
+    d = sf_dir("0.001")
+    df = kin.keyed_edges_scan(spark, d, database="logweave_test")
+    assert df.columns == ["row_key", "childname", "parentname"]
+    assert df.where(F.col("row_key") != F.concat_ws(":", "childname", "parentname")).count() == 0
