@@ -9,7 +9,7 @@ from logweave.functions.text import whitespace_tokens
 from logweave.operators import wordcount as WC
 from logweave.session import materialize
 from logweave.sources.exports import sorted_counts_export, stamped_counts_export
-from logweave.sources.lines import read_table
+from logweave.sources.lines import read_table, text_lines
 from logweave.sources.tables import DEFAULT_DATABASE, ensure_database
 
 CORPUS_TABLE = "corpus_lines"
@@ -43,8 +43,8 @@ def word_count_sorted_export(spark: SparkSession, data_dir: str, out_dir: str |
     order of the word; return the counts as read back from the export."""
     out = out_dir or f"{_export_base(spark, database)}/word_count_sorted"
     sorted_counts_export(word_count(spark, data_dir), out)
-    parts = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(out).select(
+    parts = F.split(F.col("line"), "\t", -1)
+    return text_lines(spark, out).select(
         F.get(parts, 0).alias("word"), F.get(parts, 1).cast("bigint").alias("n"))
 
 

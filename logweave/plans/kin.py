@@ -9,7 +9,7 @@ from logweave.operators import kinship as K
 from logweave.operators.facts import keyed_upsert
 from logweave.session import materialize
 from logweave.sources.exports import delimited_export
-from logweave.sources.lines import delimited_columns, read_table
+from logweave.sources.lines import delimited_columns, read_table, text_lines
 from logweave.sources.tables import DEFAULT_DATABASE, ensure_database, keyed_table_scan, reset_table, table_reload
 
 KIN_TABLE = "kin_lines"
@@ -37,7 +37,7 @@ def selfjoin_text_export(spark: SparkSession, data_dir: str, out_dir: str | None
     edges = kin_table_load(spark, data_dir, database)
     out = out_dir or _export_dir(spark, database, "selfjoin")
     delimited_export(K.two_hop_paths(edges), out)
-    return delimited_columns(spark.read.text(out).withColumnRenamed("value", "line"), ["grandchild", "grandparent"])
+    return delimited_columns(text_lines(spark, out), ["grandchild", "grandparent"])
 
 
 def kin_keyed_load(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import kinship as K
-from logweave.operators.clustering import fit_two_means
 from logweave.plans import corpus, kin, weblog
 from logweave.sources.exports import delimited_export, sorted_counts_export, stamped_counts_export
 from tests.conftest import sf_dir

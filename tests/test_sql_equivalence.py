@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from logweave.plans import corpus, corpus_sql, kin, kin_sql, weblog, weblog_sql
-from tests.conftest import assert_same_rows, duckdb_rows, sf_dir
+from tests.conftest import assert_same_rows, data_root, duckdb_rows
 
 LOG = ["weblog_lines"]
 CASES = [
@@ -44,11 +44,20 @@ CASES = [
     (corpus.word_count_sorted_export, corpus_sql.WHITESPACE_WORD_COUNT_SQL, ["corpus_lines"]),
     (corpus.word_count_stamped_export, corpus_sql.SINGLE_SPACE_WORD_COUNT_SQL, ["corpus_lines"]),
     (corpus.word_count_per_file, corpus_sql.WORD_COUNT_PER_FILE_SQL, ["corpus_lines"]),
+    (corpus.word_count, corpus_sql.WHITESPACE_WORD_COUNT_SQL, ["corpus_lines"]),
+    (weblog.log_drop_directives, weblog_sql.LOG_DROP_DIRECTIVES_SQL, LOG),
+    (weblog.log_local_time, weblog_sql.LOG_LOCAL_TIME_SQL, LOG),
+    (weblog.composite_row_key, weblog_sql.COMPOSITE_ROW_KEY_SQL, LOG),
+    (weblog.fact_upsert, weblog_sql.FACT_UPSERT_SQL, ["weblog_lines", "fact_store"]),
+    (kin.kin_edges, kin_sql.KIN_EDGES_SQL, ["kin_lines"]),
+    (kin.two_hop_paths, kin_sql.TWO_HOP_PATHS_SQL, ["kin_lines"]),
+    (kin.keyed_edges_scan, kin_sql.KEYED_EDGES_SCAN_SQL, ["kin_lines"]),
 ]
 
 
-@pytest.mark.parametrize("sf", ["0.01"])
+# sf0.01, and the small copy of the tables with nulls, repeated rows and repeated keys.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, job, sql, tables, sf):
-    d = sf_dir(sf)
+def test_job_matches_sql(spark, job, sql, tables, folder):
+    d = f"{data_root()}/{folder}"
     assert_same_rows(job(spark, d), duckdb_rows(d, sql, tables))
