@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweave.functions.text import composite_key
-from logweave.session import scratch_dir
+from logweave.session import checkpoint_root, scratch_dir
+from logweave.sources.tables import ensure_database
 from logweave.sources.lines import delimited_columns
 
 KEY_SEP = ":"
@@ -114,60 +115,58 @@ def key_collisions(edges: DataFrame, sep: str = KEY_SEP) -> DataFrame:
     )
 
 
+WORK_DATABASE = "logweave_work"
+
+
 def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     """All (descendant, ancestor) pairs joined by one or more child-to-parent steps, with the
     fewest steps as ``depth``.
 
     Breadth-first, one generation per round: the newest pairs are extended by one edge, pairs
-    already known are removed with an anti-join, and the rest become the next frontier. Each
-    round's new pairs are written as a Parquet table in the shared checkpoint folder, which cuts
-    the lineage, lets a lost executor recompute only the current round and is fast to read back;
-    the result is the union of the rounds, so nothing is rewritten. Cycles end because known
-    pairs are never extended twice.
+    already known are removed with an anti-join, and the rest become the next frontier.
+
+    The known pairs live in one Parquet table bucketed by (descendant, ancestor), kept in the
+    shared checkpoint folder. Each round appends its new pairs to it, so the lineage is cut every
+    round, and the anti-join reads the known pairs in place: only the round's candidates are
+    shuffled, never the growing set of known pairs. The next frontier is read back by depth;
+    each round's files hold one depth, so Parquet statistics skip the others. Cycles end
+    because known pairs are never extended twice.
     """
     spark = edges.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = scratch_dir(spark, "ancestor_closure")
+    ensure_database(spark, WORK_DATABASE, f"{checkpoint_root(spark)}/logweave/{WORK_DATABASE}")
+    table = f"`{WORK_DATABASE}`.`closure_{run.rsplit('/', 1)[-1]}`"
     e = (
         edges.where(F.col("child").isNotNull() & F.col("parent").isNotNull())
         .select(F.col("child").alias("_c"), F.col("parent").alias("_p"))
         .distinct()
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-
-    def save(df: DataFrame, depth: int) -> tuple[DataFrame, int]:
-        # The round's size is observed while it is written: no extra job to test emptiness.
-        found = Observation()
-        path = f"{run}/depth={depth}"
-        df.select("descendant", "ancestor").observe(found, F.count(F.lit(1)).alias("n")).write.parquet(path)
-        level = spark.read.schema("descendant string, ancestor string").parquet(path).withColumn(
-            "depth", F.lit(depth).cast("bigint"))
-        return level, int(found.get["n"])
-
-    first, _ = save(e.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor")), 1)
-    levels = [first]
-    frontier = first
-    depth = 1
     try:
+        first = e.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor"),
+                         F.lit(1).cast("bigint").alias("depth"))
+        first.write.bucketBy(buckets, "descendant", "ancestor").option("path", run).saveAsTable(table)
+        depth = 1
         while max_depth is None or depth < max_depth:
+            known = spark.table(table)
+            frontier = known.where(F.col("depth") == depth)
             step = (
                 frontier.join(e, frontier["ancestor"] == e["_c"])
                 .select("descendant", F.col("_p").alias("ancestor"))
                 .distinct()
             )
-            known = _union(levels).select("descendant", "ancestor")
             depth += 1
-            new, n = save(step.join(known, ["descendant", "ancestor"], "left_anti"), depth)
-            if n == 0:
+            # The round's size is observed while it is written: no extra job to test emptiness.
+            found = Observation()
+            (
+                step.join(known.select("descendant", "ancestor"), ["descendant", "ancestor"], "left_anti")
+                .select("descendant", "ancestor", F.lit(depth).cast("bigint").alias("depth"))
+                .observe(found, F.count(F.lit(1)).alias("n"))
+                .write.insertInto(table)
+            )
+            if not found.get["n"]:
                 break
-            levels.append(new)
-            frontier = new
     finally:
         e.unpersist()
-    return _union(levels)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return spark.table(table)
