@@ -75,6 +75,18 @@ def cluster_of(centres: Sequence[Sequence[float]], columns: Sequence[str]) -> Co
     return F.when(d1 < d0, F.lit(1)).otherwise(F.lit(0))
 
 
+def _order_columns(columns: Sequence[str]) -> list[Column]:
+    """Sort key of the least crawler-like vector first: fewest hours, smallest page share, resources."""
+    out = []
+    if "active_hours" in columns:
+        out.append(F.col("active_hours").alias("k_hours"))
+    if "page_ratio" in columns:
+        out.append(F.col("page_ratio").alias("k_ratio"))
+    if "has_resource" in columns:
+        out.append((-F.col("has_resource")).alias("k_res"))
+    return out or [F.lit(0).alias("k0")]
+
+
 def _order_key(centre: Sequence[float], columns: Sequence[str]) -> tuple:
     v = dict(zip(columns, centre))
     return (v.get("active_hours", 0.0), v.get("page_ratio", 0.0), -v.get("has_resource", 0.0))
@@ -106,8 +118,14 @@ def _close(a, b) -> bool:
 
 
 def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, max_iter: int = MAX_ITER,
-                  seed: int = SEED, refine_iter: int = REFINE_ITER) -> TwoMeansModel:
-    """Fit Euclidean 2-means on the unscaled ``columns`` of ``features``."""
+                  seed: int = SEED, refine_iter: int = REFINE_ITER, init: str = "k-means||") -> TwoMeansModel:
+    """Fit Euclidean 2-means on the unscaled ``columns`` of ``features``.
+
+    ``init="k-means||"`` seeds and trains with Spark ML's k-means; ``init="farthest"`` seeds
+    with the least crawler-like vector and the vector farthest from it, which costs one pass
+    instead of a training run and suits many small batches. Either way the exact Lloyd steps
+    that follow bring the model to a fixed point.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -115,19 +133,24 @@ def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
     vec = features.select(*[F.col(c).cast("double").alias(c) for c in columns]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Count and per-column range in one pass: no rows, or one distinct vector, need no training.
+        order = _order_columns(columns)
         r = vec.agg(F.count(F.lit(1)).alias("n"),
                     *[F.min(c).alias(f"lo_{c}") for c in columns],
-                    *[F.max(c).alias(f"hi_{c}") for c in columns]).collect()[0]
+                    *[F.max(c).alias(f"hi_{c}") for c in columns],
+                    F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in columns])).alias("first")).collect()[0]
         if r["n"] == 0:
             return TwoMeansModel(columns)
         if all(r[f"lo_{c}"] == r[f"hi_{c}"] for c in columns):
             return TwoMeansModel(columns, [tuple(float(r[f"lo_{c}"]) for c in columns)], [int(r["n"])], 0.0)
 
-        assembled = VectorAssembler(inputCols=columns, outputCol="features").transform(vec)
-        km = KMeans(k=2, maxIter=max_iter, seed=seed, featuresCol="features").fit(assembled)
-        centres = [tuple(float(x) for x in c) for c in km.clusterCenters()]
-        if len(centres) < 2:
-            centres = _farthest_pair(vec, columns, centres[0] if centres else None)
+        if init == "farthest":
+            centres = _farthest_pair(vec, columns, tuple(float(r["first"][f"v_{c}"]) for c in columns))
+        else:
+            assembled = VectorAssembler(inputCols=columns, outputCol="features").transform(vec)
+            km = KMeans(k=2, maxIter=max_iter, seed=seed, featuresCol="features").fit(assembled)
+            centres = [tuple(float(x) for x in c) for c in km.clusterCenters()]
+            if len(centres) < 2:
+                centres = _farthest_pair(vec, columns, centres[0] if centres else None)
         centres.sort(key=lambda c: _order_key(c, columns))
 
         for _ in range(refine_iter):

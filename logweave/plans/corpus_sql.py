@@ -1,4 +1,4 @@
-"""Reference statements of the word-count jobs in DuckDB SQL, over ``corpus_lines`` as a view.
+"""Plain-SQL statements of the word-count jobs in DuckDB SQL, over ``corpus_lines`` as a view.
 
 Each constant states what one job in :mod:`logweave.plans.corpus` returns; the tests compare.
 """

@@ -1,4 +1,4 @@
-"""Reference statements of the kinship jobs in DuckDB SQL, over ``kin_lines`` as a view.
+"""Plain-SQL statements of the kinship jobs in DuckDB SQL, over ``kin_lines`` as a view.
 
 Each constant states what one job in :mod:`logweave.plans.kin` returns; the tests compare.
 """

@@ -1,4 +1,4 @@
-"""Reference statements of the access-log jobs in DuckDB SQL.
+"""Plain-SQL statements of the access-log jobs in DuckDB SQL.
 
 Each constant states, over the raw tables registered as views under their own names, what
 one job in :mod:`logweave.plans.weblog` returns. The tests run both and compare; the

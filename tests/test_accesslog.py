@@ -27,6 +27,7 @@ SMALL_LOG = """#Fields: date time s-sitename s-ip cs-method cs-uri-stem cs-uri-q
 2024-01-01 03:10:01 W3SVC1 192.0.2.1 GET / - 80 - 10.0.0.3 agent 200
 2024-01-01 04:00:00 W3SVC1 192.0.2.1 GET /logo.png - 80 - 10.0.0.4 agent 200"""
 
+# Made-up malformed lines: blank, cut short, impossible dates and times, a fraction of a second.
 BAD_LINES = [
     "",
     "2024-01-01 01:00:00 W3SVC1 192.0.2.1 GET /a.aspx - 80 - 10.0.0.1 agent",
@@ -145,3 +146,11 @@ def test_upsert_is_idempotent(spark):
     expect = {("a", "1"), ("b", "3"), ("c", "4")}
     assert {tuple(r) for r in once.collect()} == expect
     assert {tuple(r) for r in twice.collect()} == expect
+
+
+def test_both_seedings_reach_the_same_split(spark, small):
+    feats = FE.client_features(A.parse_requests(small))
+    a = fit_two_means(feats, init="k-means||")
+    b = fit_two_means(feats, init="farthest")
+    assert [tuple(round(x, 9) for x in c) for c in a.centres] == [tuple(round(x, 9) for x in c) for c in b.centres]
+    assert a.sizes == b.sizes and round(a.cost, 9) == round(b.cost, 9)

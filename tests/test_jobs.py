@@ -183,3 +183,20 @@ def test_keyed_scan_renames_cells(spark):
     df = kin.keyed_edges_scan(spark, d, database="logweave_test")
     assert df.columns == ["row_key", "childname", "parentname"]
     assert df.where(F.col("row_key") != F.concat_ws(":", "childname", "parentname")).count() == 0
+
+
+def test_farthest_seeding_meets_the_laws(spark):
+    from logweave.operators.clustering import fit_two_means
+
+    feats = weblog.client_features(spark, sf_dir("0.01"))
+    rows = feats.collect()
+    model = fit_two_means(feats, init="farthest")
+    labels = {r["ip"]: r["cluster"] for r in model.assign(feats).collect()}
+    assert model.centres[1][2] >= model.centres[0][2]
+    for k in (0, 1):
+        members = [tuple(float(r[c]) for c in COLS) for r in rows if labels[r["ip"]] == k]
+        mean = tuple(sum(m[i] for m in members) / len(members) for i in range(3))
+        assert _d2(mean, model.centres[k]) < 1e-18 * (1 + _d2(mean, (0, 0, 0)))
+    for r in rows:
+        v = tuple(float(r[c]) for c in COLS)
+        assert labels[r["ip"]] == (1 if _d2(v, model.centres[1]) < _d2(v, model.centres[0]) else 0)
