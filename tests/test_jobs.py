@@ -200,3 +200,15 @@ def test_farthest_seeding_meets_the_laws(spark):
     for r in rows:
         v = tuple(float(r[c]) for c in COLS)
         assert labels[r["ip"]] == (1 if _d2(v, model.centres[1]) < _d2(v, model.centres[0]) else 0)
+
+
+def test_fit_does_not_depend_on_the_feature_plan(spark):
+    from logweave.operators import facts as FT
+    from logweave.operators.clustering import fit_two_means
+
+    d = sf_dir("0.01")
+    a = fit_two_means(weblog.client_features(spark, d))
+    from_facts = weblog.features_from_facts(FT.request_facts(weblog.requests(spark, d)))
+    b = fit_two_means(from_facts.repartition(3))
+    assert [tuple(round(x, 9) for x in c) for c in a.centres] == [tuple(round(x, 9) for x in c) for c in b.centres]
+    assert a.sizes == b.sizes
