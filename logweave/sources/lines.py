@@ -48,31 +48,44 @@ def _quote(s: str) -> str:
     return "\\Q" + s + "\\E"
 
 
-def explode_whole_files(files: DataFrame, root: str) -> DataFrame:
-    """Turn rows of whole files (``value`` plus ``_metadata``) into a line table.
-
-    Lines end at line feeds; the piece after a final line feed is not a line. The file name is
-    the path below ``root`` and ``file_time`` is the file's modification time.
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Turn a text scan (``value`` plus ``_metadata``) into a line table with line numbers.
+
+    Files are read in splits, so no file has to fit in one task. Within a split, lines are read
+    in order and get consecutive ids; the split-level table (one row per file split, not per
+    line) gives each split the number of lines before it in its file, and a line's number is
+    that count plus its place in the split. Adaptive execution broadcasts the split table when
+    it measures small; otherwise the join is shuffled by split, one split per group.
     """
-    pieces = F.split(F.col("value"), "\n", -1)
-    n = F.size(pieces)
-    kept = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, n - 1)).otherwise(pieces)
-    kept = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(kept)
-    return files.select(
-        _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+    from pyspark.sql import Window
+
+    scan = raw.select(
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_modification_time").alias("file_time"),
-        F.posexplode(kept).alias("pos", "line"),
-    ).select("file_name", "file_time", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    splits = scan.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return scan.join(offsets, ["_path", "_block"]).select(
+        _relative_name(F.col("_path"), root).alias("file_name"),
+        "file_time",
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
 
 
 def log_files(spark: SparkSession, root: str, pattern: str = "*/*/*") -> DataFrame:
     """Read raw log files under ``root`` (``<host>/<site>/<file>`` by default) as a line table.
 
-    Each file is read whole so that lines keep their numbers. Staging files are skipped by
-    Spark's file listing, exactly as the streaming reader skips them.
+    Lines end at line feeds only. Staging files are skipped by Spark's file listing, exactly as
+    the streaming reader skips them.
     """
-    files = spark.read.text(f"{root.rstrip('/')}/{pattern}", wholetext=True).select("value", "_metadata")
-    return explode_whole_files(files, root)
+    raw = spark.read.text(f"{root.rstrip('/')}/{pattern}", lineSep="\n").select("value", "_metadata")
+    return number_lines(raw, root)
 
 
 def delimited_columns(lines: DataFrame, columns: list[str], sep: str = " ", null_marker: str = "\\N",

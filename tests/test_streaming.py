@@ -105,7 +105,7 @@ def test_restart_and_replay_lose_and_repeat_nothing(spark):
     once = sorted(tuple(r) for r in job.table("requests").collect())
     assert {r[0] for r in once} == {0, 1, 2, 3}
     # Replaying a batch (at-least-once delivery) rewrites the same partition.
-    files = spark.read.text(f"{base}/logs/h2/W3SVC1/u_ex240101.log", wholetext=True).select(
+    files = spark.read.text(f"{base}/logs/h2/W3SVC1/u_ex240101.log", lineSep="\n").select(
         "value", "_metadata")
     job.process_batch(files, 1)
     assert sorted(tuple(r) for r in job.table("requests").collect()) == once
@@ -115,3 +115,20 @@ def test_restart_and_replay_lose_and_repeat_nothing(spark):
     one_go = new_job(spark, full, crawlers=False)
     one_go.run_available()
     assert sorted(tuple(r) for r in one_go.table("requests").collect()) == once
+
+
+def test_line_numbers_survive_file_splits(spark):
+    base = tempfile.mkdtemp(prefix="logweave-split-")
+    # A made-up log long enough to be read in many splits.
+    lines = [HEADER] + [req("2024-01-01", f"{i % 24:02d}:00:00", f"10.0.{i % 7}.1", f"/p{i}.aspx") for i in range(3000)]
+    lines[17] = ""
+    land(f"{base}/logs", [("h9/W3SVC1/u_ex240101.log", 10, lines)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        got = log_files(spark, f"{base}/logs")
+        assert spark.read.text(f"{base}/logs/*/*/*").rdd.getNumPartitions() > 5
+        rows = {r["line_no"]: r["line"] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == {i + 1: ln for i, ln in enumerate(lines)}
