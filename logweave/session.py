@@ -7,7 +7,6 @@ shown. Lineage is cut by writing Parquet tables in the shared folder named by
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -22,7 +21,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder of the cluster, making it the RDD checkpoint dir too.
+    """Return the shared checkpoint folder of the cluster.
 
     The value comes from ``spark.checkpoint.dir``. Only when that is unset (a bare local
     session, as in tests) is a fresh folder created under the system temp dir.
@@ -37,8 +36,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="logweave-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -56,15 +53,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as a Parquet table in a new folder under the shared checkpoint root and
     return a DataFrame reading it: the lineage is cut, and reads are columnar."""
