@@ -174,7 +174,7 @@ def _write_facts_and_rejects(spark: SparkSession, lines: DataFrame, facts_of, fa
     Nothing is cached: the log is parsed once for the facts, while the line kinds are observed;
     a second pass writes the quarantine only when that pass saw a malformed line.
     """
-    kinds = Observation("log_line_kinds")
+    kinds = Observation()
     classified = A.classify_lines(A.drop_staging(lines), observation=kinds)
     facts = table_reload(facts_of(A.requests_of(classified)), facts_table, database)
     rejects = A.rejects_of(A.classify_lines(A.drop_staging(lines)))
