@@ -59,7 +59,7 @@ WITH cls AS (
 ), k AS (
   SELECT *, NOT directive AND len(f) >= 12 AND ts0 IS NOT NULL AS request FROM parsed
 )
-SELECT file_name, max(file_time) AS file_time,
+SELECT file_name, timezone('UTC', max(file_time)) AS file_time,
        regexp_matches(file_name, '(^|/)[._][^/]*$') OR suffix(file_name, '._COPYING_') AS staging,
        count(*) AS lines,
        count(*) FILTER (WHERE directive) AS directives,
@@ -154,7 +154,7 @@ SELECT row_key,
        arg_max(method, written_at) FILTER (WHERE method IS NOT NULL) AS method,
        arg_max(url, written_at) FILTER (WHERE url IS NOT NULL) AS url,
        arg_max(query, written_at) FILTER (WHERE query IS NOT NULL) AS query,
-       max(written_at) AS written_at
+       timezone('UTC', max(written_at)) AS written_at
 FROM fact_store GROUP BY row_key"""
 
 # The last request of a key in (file_name, line_no) order supplies its values.
