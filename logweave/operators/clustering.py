@@ -173,7 +173,9 @@ def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
                 means = _farthest_pair(vec, columns, kept)
             centres = sorted(means, key=lambda c: _order_key(c, columns))
         means, sizes, cost = _lloyd_step(vec, centres, columns)
-        return TwoMeansModel(columns, means, sizes, cost)
+        if means[0] is not None and means[1] is not None and _order_key(means[0], columns) > _order_key(means[1], columns):
+            means, sizes = means[::-1], sizes[::-1]
+        return TwoMeansModel(columns, [m for m in means if m is not None], [n for n in sizes if n], cost)
     finally:
         vec.unpersist()
 
