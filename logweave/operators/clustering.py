@@ -130,16 +130,16 @@ def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
     from pyspark.ml.feature import VectorAssembler
 
     columns = list(columns)
-    # A canonical layout (hash-partitioned by the vector, sorted within partitions) makes the
-    # seeded fit independent of the plan that produced the features, so every job that fits the
-    # same clients reaches the same model. Equal vectors are interchangeable.
-    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    vec = (
-        features.select(*[F.col(c).cast("double").alias(c) for c in columns])
-        .repartition(parts, *columns)
-        .sortWithinPartitions(*columns)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    vec = features.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    if init != "farthest":
+        # Spark ML's seeded k-means|| depends on how rows are laid out. A canonical layout
+        # (hash-partitioned by the vector, sorted within partitions) makes the fit independent
+        # of the plan that produced the features, so every job that fits the same clients
+        # reaches the same model. Equal vectors are interchangeable. The farthest seeding
+        # depends on values only and needs no such layout.
+        parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        vec = vec.repartition(parts, *columns).sortWithinPartitions(*columns)
+    vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Count and per-column range in one pass: no rows, or one distinct vector, need no training.
         order = _order_columns(columns)
