@@ -33,9 +33,12 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.parse_requests(log_lines(spark, data_dir))
 
 
-def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests of the complete log files, directives and malformed lines dropped."""
-    return requests(spark, data_dir)
+def access_log_parse(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Requests of the complete log files, directives and malformed lines dropped; the
+    malformed lines are written to the quarantine table (``request_rejects``) on the way."""
+    lines = log_lines(spark, data_dir)
+    table_reload(A.parse_rejects(lines), "request_rejects", database)
+    return A.parse_requests(lines)
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -212,3 +212,11 @@ def test_fit_does_not_depend_on_the_feature_plan(spark):
     b = fit_two_means(from_facts.repartition(3))
     assert [tuple(round(x, 9) for x in c) for c in a.centres] == [tuple(round(x, 9) for x in c) for c in b.centres]
     assert a.sizes == b.sizes
+
+
+def test_parse_writes_the_quarantine(spark):
+    d = sf_dir("0.001")
+    reqs = weblog.access_log_parse(spark, d, database="logweave_test")
+    quarantine = spark.table("logweave_test.request_rejects")
+    assert {tuple(r) for r in quarantine.collect()} == {tuple(r) for r in weblog.access_log_rejects(spark, d).collect()}
+    assert reqs.count() > 0
