@@ -220,3 +220,15 @@ def test_parse_writes_the_quarantine(spark):
     quarantine = spark.table("logweave_test.request_rejects")
     assert {tuple(r) for r in quarantine.collect()} == {tuple(r) for r in weblog.access_log_rejects(spark, d).collect()}
     assert reqs.count() > 0
+
+
+def test_scores_carry_stable_surrogate_keys(spark):
+    import hashlib
+
+    d = sf_dir("0.001")
+    first = weblog.client_scores_table(spark, d, database="logweave_test").collect()
+    assert first and len({r["ip"] for r in first}) == len(first)
+    for r in first:
+        assert r["row_key"] == hashlib.md5(f"{r['batch_id']}:{r['ip']}".encode()).hexdigest()
+    again = weblog.client_scores_table(spark, d, database="logweave_test").collect()
+    assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in first)
