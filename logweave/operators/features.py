@@ -230,3 +230,44 @@ def approx_pages_per_client(requests: DataFrame, suffix: str = L.PAGE_SUFFIX,
 
 def feature_vector_columns() -> list[Column]:
     return [F.col(c).cast("double") for c in FEATURE_COLUMNS]
+
+
+# Idle time that ends a client's session.
+SESSION_GAP_MINUTES = 30
+
+
+def client_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
+                    suffix: str = L.PAGE_SUFFIX) -> DataFrame:
+    """Split each client's requests into sessions at idle gaps longer than ``gap_minutes``.
+
+    One row per (ip, session), sessions numbered from 0 in time order, with first and last
+    request time, requests and page requests.
+
+    Requests are first reduced to the occupied gap-wide time buckets of each client (first and
+    last second, counts), which combines map-side and spreads a hot client over many tasks.
+    Two requests in one bucket are less than a gap apart, so sessions can only break between
+    consecutive occupied buckets, at a gap from the last request of one to the first of the
+    next. That test runs as a window over the bucket summaries of a client, whose number is
+    bounded by the time span (336 a week for 30 minutes), not by its requests.
+    """
+    from pyspark.sql import Window
+
+    g = int(gap_minutes) * 60
+    r = _with_page_flag(requests, suffix).select("ip", "is_page", F.unix_seconds("ts").alias("_s"))
+    buckets = r.groupBy("ip", F.floor(F.col("_s") / g).alias("_b")).agg(
+        F.min("_s").alias("_first"),
+        F.max("_s").alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("is_page")).alias("_pages"),
+    )
+    w = Window.partitionBy("ip").orderBy("_b")
+    prev = F.lag("_last").over(w)
+    starts = buckets.withColumn("_new", F.when(prev.isNull() | (F.col("_first") - prev > g), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "session", (F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1).cast("bigint"))
+    return numbered.groupBy("ip", "session").agg(
+        F.timestamp_seconds(F.min("_first")).alias("start_ts"),
+        F.timestamp_seconds(F.max("_last")).alias("end_ts"),
+        F.sum("_n").cast("bigint").alias("requests"),
+        F.sum("_pages").cast("bigint").alias("page_requests"),
+    )

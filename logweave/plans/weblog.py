@@ -273,3 +273,8 @@ def client_scores_table(spark: SparkSession, data_dir: str, database: str = DEFA
     crawler_detection_batch(spark, data_dir, database)
     return spark.table(f"`{database}`.`client_scores`").select(
         "row_key", "batch_id", "ip", "page_ratio", "has_resource", "active_hours", "cluster")
+
+
+def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's sessions (idle gaps over 30 minutes end one): times, requests, page requests."""
+    return FE.client_sessions(requests(spark, data_dir))

@@ -194,3 +194,19 @@ SELECT row_key, ip, visit_time, status, method, url, query FROM log
 UNION ALL
 SELECT row_key, ip, visit_time, status, method, url, query FROM store
 WHERE row_key NOT IN (SELECT row_key FROM log)"""
+
+# Sessions break at gaps of more than 30 minutes between a client's consecutive requests.
+CLIENT_SESSIONS_SQL = f"""WITH {_REQUESTS},
+o AS (
+  SELECT ip, ts, is_page,
+         CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS new_s,
+         file_name, line_no
+  FROM requests WINDOW w AS (PARTITION BY ip ORDER BY ts, file_name, line_no)
+), s AS (
+  SELECT *, sum(new_s) OVER (PARTITION BY ip ORDER BY ts, file_name, line_no
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS session
+  FROM o
+)
+SELECT ip, CAST(session AS BIGINT) AS session, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) AS requests, count(*) FILTER (WHERE is_page) AS page_requests
+FROM s GROUP BY ip, session"""

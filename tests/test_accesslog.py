@@ -154,3 +154,18 @@ def test_both_seedings_reach_the_same_split(spark, small):
     b = fit_two_means(feats, init="farthest")
     assert [tuple(round(x, 9) for x in c) for c in a.centres] == [tuple(round(x, 9) for x in c) for c in b.centres]
     assert a.sizes == b.sizes and round(a.cost, 9) == round(b.cost, 9)
+
+
+def test_sessions_break_only_after_a_longer_gap(spark):
+    base = dt.datetime(2024, 1, 1, 0, 10, 0)
+    offsets = [0, 30 * 60, 60 * 60 + 1, 60 * 60 + 2, 3 * 3600, 3 * 3600]
+    rows = [("a", "/p.aspx" if i % 2 == 0 else "/s.css", base + dt.timedelta(seconds=s)) for i, s in enumerate(offsets)]
+    rows.append(("b", "/q.aspx", base))
+    reqs = spark.createDataFrame(rows, "ip string, url string, ts timestamp")
+    got = sorted(tuple(r) for r in FE.client_sessions(reqs).collect())
+    assert got == [
+        ("a", 0, base, base + dt.timedelta(minutes=30), 2, 1),
+        ("a", 1, base + dt.timedelta(seconds=3601), base + dt.timedelta(seconds=3602), 2, 1),
+        ("a", 2, base + dt.timedelta(hours=3), base + dt.timedelta(hours=3), 2, 1),
+        ("b", 0, base, base, 1, 1),
+    ]

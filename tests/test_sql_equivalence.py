@@ -52,6 +52,7 @@ CASES = [
     (kin.kin_edges, kin_sql.KIN_EDGES_SQL, ["kin_lines"]),
     (kin.two_hop_paths, kin_sql.TWO_HOP_PATHS_SQL, ["kin_lines"]),
     (kin.keyed_edges_scan, kin_sql.KEYED_EDGES_SCAN_SQL, ["kin_lines"]),
+    (weblog.client_sessions, weblog_sql.CLIENT_SESSIONS_SQL, LOG),
 ]
 
 
