@@ -271,3 +271,23 @@ def client_sessions(requests: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
         F.sum("_n").cast("bigint").alias("requests"),
         F.sum("_pages").cast("bigint").alias("page_requests"),
     )
+
+
+def status_mix_per_client(requests: DataFrame) -> DataFrame:
+    """Per client: requests, client errors (4xx) and server errors (5xx) and their shares.
+
+    A status counts only when it is a three-digit code; a field shifted by spaces in the agent
+    counts as neither.
+    """
+    status = F.col("status")
+    client_err = status.rlike(r"\A4[0-9]{2}\z")
+    server_err = status.rlike(r"\A5[0-9]{2}\z")
+    return (
+        requests.groupBy("ip")
+        .agg(F.count(F.lit(1)).alias("requests"),
+             F.count_if(client_err).alias("client_errors"),
+             F.count_if(server_err).alias("server_errors"))
+        .select("ip", "requests", "client_errors", "server_errors",
+                (F.col("client_errors") / F.col("requests")).alias("client_error_share"),
+                (F.col("server_errors") / F.col("requests")).alias("server_error_share"))
+    )

@@ -278,3 +278,8 @@ def client_scores_table(spark: SparkSession, data_dir: str, database: str = DEFA
 def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's sessions (idle gaps over 30 minutes end one): times, requests, page requests."""
     return FE.client_sessions(requests(spark, data_dir))
+
+
+def status_mix_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: requests and the counts and shares of 4xx and 5xx responses."""
+    return FE.status_mix_per_client(requests(spark, data_dir))

@@ -210,3 +210,11 @@ o AS (
 SELECT ip, CAST(session AS BIGINT) AS session, min(ts) AS start_ts, max(ts) AS end_ts,
        count(*) AS requests, count(*) FILTER (WHERE is_page) AS page_requests
 FROM s GROUP BY ip, session"""
+
+STATUS_MIX_PER_CLIENT_SQL = f"""WITH {_REQUESTS}
+SELECT ip, count(*) AS requests,
+       count(*) FILTER (WHERE regexp_full_match(status, '4[0-9]{{2}}')) AS client_errors,
+       count(*) FILTER (WHERE regexp_full_match(status, '5[0-9]{{2}}')) AS server_errors,
+       count(*) FILTER (WHERE regexp_full_match(status, '4[0-9]{{2}}')) / count(*) AS client_error_share,
+       count(*) FILTER (WHERE regexp_full_match(status, '5[0-9]{{2}}')) / count(*) AS server_error_share
+FROM requests GROUP BY ip"""

@@ -53,6 +53,7 @@ CASES = [
     (kin.two_hop_paths, kin_sql.TWO_HOP_PATHS_SQL, ["kin_lines"]),
     (kin.keyed_edges_scan, kin_sql.KEYED_EDGES_SCAN_SQL, ["kin_lines"]),
     (weblog.client_sessions, weblog_sql.CLIENT_SESSIONS_SQL, LOG),
+    (weblog.status_mix_per_client, weblog_sql.STATUS_MIX_PER_CLIENT_SQL, LOG),
 ]
 
 
