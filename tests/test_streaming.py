@@ -132,3 +132,12 @@ def test_line_numbers_survive_file_splits(spark):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert rows == {i + 1: ln for i, ln in enumerate(lines)}
+
+
+def test_label_stability_counts_flips(spark):
+    from logweave.streaming.logstream import label_stability
+
+    rows = [(0, "a", 0), (1, "a", 1), (3, "a", 1), (4, "a", 0), (2, "b", 1), (5, "b", 1), (0, "c", 0)]
+    scores = spark.createDataFrame(rows, "batch_id bigint, ip string, cluster int")
+    got = {r["ip"]: (r["batches"], r["crawler_batches"], r["flips"]) for r in label_stability(scores).collect()}
+    assert got == {"a": (4, 2, 2), "b": (2, 2, 0), "c": (1, 0, 0)}
