@@ -32,6 +32,8 @@ MAX_ITER = 50
 SEED = 42
 # Exact refinement steps after Spark ML's fit; it usually needs one or two.
 REFINE_ITER = 100
+# Vectors per partition of the canonical layout the seeded Spark ML fit runs on.
+VECTORS_PER_PARTITION = 1_000_000
 _REL_TOL = 1e-12
 
 
@@ -130,23 +132,25 @@ def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
     from pyspark.ml.feature import VectorAssembler
 
     columns = list(columns)
-    vec = features.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    if init != "farthest":
+    base = features.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    # Count and per-column range in one pass: no rows, or one distinct vector, need no training.
+    order = _order_columns(columns)
+    r = base.agg(F.count(F.lit(1)).alias("n"),
+                 *[F.min(c).alias(f"lo_{c}") for c in columns],
+                 *[F.max(c).alias(f"hi_{c}") for c in columns],
+                 F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in columns])).alias("first")).collect()[0]
+    vec = base
+    if init != "farthest" and r["n"]:
         # Spark ML's seeded k-means|| depends on how rows are laid out. A canonical layout
-        # (hash-partitioned by the vector, sorted within partitions) makes the fit independent
-        # of the plan that produced the features, so every job that fits the same clients
-        # reaches the same model. Equal vectors are interchangeable. The farthest seeding
-        # depends on values only and needs no such layout.
-        parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # (hash-partitioned by the vector, sorted within partitions, a partition count set by
+        # the number of vectors) makes the fit independent of the plan that produced the
+        # features, so every job that fits the same clients reaches the same model. Equal
+        # vectors are interchangeable. The farthest seeding depends on values only.
+        cap = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = max(1, min(cap, -(-int(r["n"]) // VECTORS_PER_PARTITION)))
         vec = vec.repartition(parts, *columns).sortWithinPartitions(*columns)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        # Count and per-column range in one pass: no rows, or one distinct vector, need no training.
-        order = _order_columns(columns)
-        r = vec.agg(F.count(F.lit(1)).alias("n"),
-                    *[F.min(c).alias(f"lo_{c}") for c in columns],
-                    *[F.max(c).alias(f"hi_{c}") for c in columns],
-                    F.min(F.struct(*order, *[F.col(c).alias(f"v_{c}") for c in columns])).alias("first")).collect()[0]
         if r["n"] == 0:
             return TwoMeansModel(columns)
         if all(r[f"lo_{c}"] == r[f"hi_{c}"] for c in columns):
