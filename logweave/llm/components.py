@@ -1,0 +1,39 @@
+"""Connected components of an undirected graph given as a table of links."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logweave.session import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """One row per vertex of ``links`` (a, b): vertex and component, a vertex that stands for it.
+
+    Every round merges each vertex into the neighbour that comes first in a random order, then
+    keeps only links between different merged vertices, so a few rounds suffice for long chains
+    too. Each round is written to the shared checkpoint folder. No neighbourhood is collected.
+    """
+    steps: list[DataFrame] = []
+    while not links.isEmpty():
+        order = F.lit(len(steps))
+        both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b", order)).alias("b"))
+        label = F.when(F.xxhash64("b", order) < F.xxhash64("a", order), F.col("b")).otherwise(F.col("a"))
+        step = materialize(first.select(F.col("a").alias("vertex"), label.alias("component")), "component-steps")
+        steps.append(step)
+        from_a = step.select(F.col("vertex").alias("a"), F.col("component").alias("to_a"))
+        from_b = step.select(F.col("vertex").alias("b"), F.col("component").alias("to_b"))
+        merged = links.join(from_a, "a").join(from_b, "b").where("to_a <> to_b")
+        links = materialize(merged.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(), "component-links")
+
+    def follow(found: DataFrame, step: DataFrame) -> DataFrame:
+        later = step.select(F.col("vertex").alias("component"), F.col("component").alias("later"))
+        return found.join(later, "component", "left").select("vertex", F.coalesce("later", "component").alias("component"))
+
+    if not steps:
+        return links.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    return materialize(reduce(follow, steps), "components")
