@@ -32,7 +32,7 @@ def _seed_rows(width: int):
             hashes, bounds = shingles(words, width)
             counts = np.diff(bounds)
             yield pa.RecordBatch.from_pydict({"item_id": np.repeat(batch.column("item_id").to_numpy(), counts), "seed": hashes.view(np.int64),
-                                              "bit": (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)})
+                                              "bit": (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64) + 1})
 
     return rows
 
@@ -137,8 +137,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, width: in
     filled = np.zeros(FILTER_BITS // 8, np.uint8)
     packed = seeds.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     for row in packed.collect():  # at most FILTER_BITS bits
-        start = (row["bucket"] - 1) * 4096 if row["bucket"] > 0 else 0
-        filled[start : start + 4096] |= np.frombuffer(bytes(row["bits"]), np.uint8)[: len(filled) - start]
+        start = (row["bucket"] - 1) * 4096  # buckets of 4,096 bytes, counted from 1 like the bits
+        filled[start : start + 4096] = np.frombuffer(bytes(row["bits"]), np.uint8)
     marked = materialize(documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_documents_with_seeds(filled, width), "doc_id long, seeds array<long>, words binary"), "seeded-documents")
     pairs = (marked.select("doc_id", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item_id").distinct(), "seed").select("doc_id", "item_id").distinct())
     sides = pairs.join(marked.select("doc_id", "words"), "doc_id").join(items.mapInArrow(_item_words, "item_id long, item_hashes binary"), "item_id")
