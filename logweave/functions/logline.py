@@ -78,8 +78,13 @@ def local_wallclock(parts: Column, offset_hours: int = LOCAL_OFFSET_HOURS) -> tu
 
 
 def visit_time(local: Column) -> Column:
-    """Local time as text, ``yyyy-MM-dd H:mm:ss`` with an unpadded hour."""
-    return F.date_format(local, VISIT_TIME_FORMAT)
+    """Local time as text, ``yyyy-MM-dd H:mm:ss`` with an unpadded hour.
+
+    The text is put together from the time's own parts, since formatting would take it through the
+    session time zone, which has no such hour on the day its clocks change.
+    """
+    text = local.cast("timestamp_ntz").cast("string")
+    return F.concat(F.substring(text, 1, 11), F.substring(text, 12, 2).cast("int").cast("string"), F.substring(text, 14, 6))
 
 
 def is_page(url: Column, suffix: str = PAGE_SUFFIX) -> Column:

@@ -21,7 +21,7 @@ def single_space_tokens(line: Column) -> Column:
     'a  b' gives ['a', '', 'b'], ' a' gives ['', 'a'], 'a  ' gives ['a'], an empty line gives
     [''] and a line of only spaces gives []. Only U+0020 separates; tabs stay inside tokens.
     """
-    trimmed = F.regexp_replace(line, r" +\z", "")
+    trimmed = F.rtrim(line)
     only_spaces = (F.length(line) > 0) & (F.length(trimmed) == 0)
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
 

@@ -30,10 +30,6 @@ from logweave.operators.features import FEATURE_COLUMNS
 # Spark ML runs at most this many Lloyd iterations, as the original job asked for.
 MAX_ITER = 50
 SEED = 42
-# Exact refinement steps after Spark ML's fit; it usually needs one or two.
-REFINE_ITER = 100
-# Vectors per partition of the canonical layout the seeded Spark ML fit runs on.
-VECTORS_PER_PARTITION = 1_000_000
 _REL_TOL = 1e-12
 
 
@@ -120,13 +116,13 @@ def _close(a, b) -> bool:
 
 
 def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS, max_iter: int = MAX_ITER,
-                  seed: int = SEED, refine_iter: int = REFINE_ITER, init: str = "k-means||") -> TwoMeansModel:
+                  seed: int = SEED, init: str = "k-means||") -> TwoMeansModel:
     """Fit Euclidean 2-means on the unscaled ``columns`` of ``features``.
 
     ``init="k-means||"`` seeds and trains with Spark ML's k-means; ``init="farthest"`` seeds
     with the least crawler-like vector and the vector farthest from it, which costs one pass
     instead of a training run and suits many small batches. Either way the exact Lloyd steps
-    that follow bring the model to a fixed point.
+    that follow, however many it takes, bring the model to a fixed point.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -142,12 +138,11 @@ def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
     vec = base
     if init != "farthest" and r["n"]:
         # Spark ML's seeded k-means|| depends on how rows are laid out. A canonical layout
-        # (hash-partitioned by the vector, sorted within partitions, a partition count set by
-        # the number of vectors) makes the fit independent of the plan that produced the
+        # (hash-partitioned by the vector into the session's number of shuffle partitions, sorted
+        # within them) makes the fit independent of the plan that produced the
         # features, so every job that fits the same clients reaches the same model. Equal
         # vectors are interchangeable. The farthest seeding depends on values only.
-        cap = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = max(1, min(cap, -(-int(r["n"]) // VECTORS_PER_PARTITION)))
+        parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         vec = vec.repartition(parts, *columns).sortWithinPartitions(*columns)
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -166,20 +161,20 @@ def fit_two_means(features: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
                 centres = _farthest_pair(vec, columns, centres[0] if centres else None)
         centres.sort(key=lambda c: _order_key(c, columns))
 
-        for _ in range(refine_iter):
+        before = float("inf")
+        while True:
             means, sizes, cost = _lloyd_step(vec, centres, columns)
             if means[0] is not None and means[1] is not None and all(
                     _close(a, b) for a, b in zip(means, centres)):
                 # Fixed point: the centres are the means of the clients nearest to them.
                 return TwoMeansModel(columns, means, sizes, cost)
+            if cost > before * (1 + _REL_TOL):
+                raise RuntimeError("two-means does not settle: a step raised the cost")
+            before = cost
             if means[0] is None or means[1] is None:
                 kept = means[0] if means[0] is not None else means[1]
-                means = _farthest_pair(vec, columns, kept)
+                means, before = _farthest_pair(vec, columns, kept), float("inf")
             centres = sorted(means, key=lambda c: _order_key(c, columns))
-        means, sizes, cost = _lloyd_step(vec, centres, columns)
-        if means[0] is not None and means[1] is not None and _order_key(means[0], columns) > _order_key(means[1], columns):
-            means, sizes = means[::-1], sizes[::-1]
-        return TwoMeansModel(columns, [m for m in means if m is not None], [n for n in sizes if n], cost)
     finally:
         vec.unpersist()
 

@@ -29,10 +29,19 @@ def edge_table(lines: DataFrame, sep: str = " ", null_marker: str = "\\N") -> Da
 
 
 def two_hop_paths(edges: DataFrame) -> DataFrame:
-    """Every two-hop path as (grandchild, grandparent): a bag, one row per pair of edges."""
-    a = edges.select(F.col("child").alias("grandchild"), F.col("parent").alias("_mid"))
-    b = edges.select(F.col("child").alias("_mid2"), F.col("parent").alias("grandparent"))
-    return a.join(b, a["_mid"] == b["_mid2"]).select("grandchild", "grandparent")
+    """Every two-hop path as (grandchild, grandparent): a bag, one row per pair of edges.
+
+    Repeated edges are joined once, with their numbers. The joined rows are dealt out evenly before
+    each is repeated, so that a frequent middle name, such as the empty one, is no single task's work.
+    """
+    w = _weighted(edges)
+    a = w.select(F.col("child").alias("grandchild"), F.col("parent").alias("_mid"), F.col("w").alias("wa"))
+    b = w.select(F.col("child").alias("_mid2"), F.col("parent").alias("grandparent"), F.col("w").alias("wb"))
+    pairs = a.join(b, a["_mid"] == b["_mid2"])
+    # Few enough repeats per row that one row is no large task either.
+    split = pairs.select("grandchild", "grandparent", "wb", F.explode(F.sequence(F.lit(1).cast("bigint"), "wa")).alias("_k"))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return split.repartition(parts).select("grandchild", "grandparent", F.explode(F.sequence(F.lit(1).cast("bigint"), "wb")).alias("_k")).drop("_k")
 
 
 def _weighted(edges: DataFrame) -> DataFrame:

@@ -54,10 +54,21 @@ def approx_distinct_words(words: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFr
 # Items tracked by the frequent-items sketch. Its error bound is about 3.5 / (tracked / 0.75)
 # of the token total, which keeps counts within 0.1% of all tokens.
 TOP_TRACKED = 10000
+SPARE_WORDS = 1 << 18
 
 
 def approx_top_words(words: DataFrame, k: int = 100, tracked: int = TOP_TRACKED) -> DataFrame:
-    """The ``k`` most frequent words with estimated counts, from one bounded-memory sketch pass."""
+    """The ``k`` most frequent words with estimated counts, in bounded memory.
+
+    The sketch names only words that are surely more frequent than its error. Where it names fewer
+    than ``k``, as in a flat vocabulary, every other word is rarer than that error and any of them
+    may fill the list; they come from SPARE_WORDS hash classes and are listed with a count of 1.
+    """
     top = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
+    named = top.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("n_est"))
+    spare = (words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SPARE_WORDS)).alias("class"))
+             .agg(F.min("word").alias("low"), F.max("word").alias("high"))
+             .select(F.explode(F.array_distinct(F.array("low", "high"))).alias("word"), F.lit(1).cast("bigint").alias("n_est")))
+    listed = named.union(spare).groupBy("word").agg(F.max("n_est").alias("n_est"))
+    return listed.orderBy(F.desc("n_est"), "word").limit(k)

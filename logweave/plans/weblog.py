@@ -210,7 +210,7 @@ def crawler_detection_batch(spark: SparkSession, data_dir: str, database: str =
             "batch_id", "ip", "page_ratio", "has_resource", "active_hours",
             F.col("cluster").cast("int").alias("cluster"),
         )
-        stored = append_batch(scores, "client_scores", database)
+        stored = append_batch(scores, "client_scores", database, batch=0)
     finally:
         feats.unpersist()
     return stored.where(F.col("batch_id") == 0).select("ip", "page_ratio", "has_resource", "active_hours", "cluster")

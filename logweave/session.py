@@ -2,12 +2,11 @@
 
 All jobs compute in UTC, so the session time zone is pinned before any timestamp is parsed or
 shown. Lineage is cut by writing Parquet tables in the shared folder named by
-``spark.checkpoint.dir``; a folder of our own is chosen only when the session has none.
+``spark.checkpoint.dir``, or beside the tables of the warehouse when the session names none.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,8 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
-    The value comes from ``spark.checkpoint.dir``. Only when that is unset (a bare local
-    session, as in tests) is a fresh folder created under the system temp dir.
+    The value comes from ``spark.checkpoint.dir``. When that is unset, a folder in the warehouse
+    is used, which all executors share too.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get(CHECKPOINT_CONF, None)
@@ -34,7 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        root = tempfile.mkdtemp(prefix="logweave-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set(CHECKPOINT_CONF, root)
     return root.rstrip("/")
 

@@ -73,9 +73,12 @@ def keyed_table_scan(spark: SparkSession, table: str, mapping: Mapping[str, str]
     return t.select(t[key], *[t[c].alias(n) for c, n in mapping.items()])
 
 
-def append_batch(df: DataFrame, table: str, database: str = DEFAULT_DATABASE, partition: str = "batch_id") -> DataFrame:
+def append_batch(df: DataFrame, table: str, database: str = DEFAULT_DATABASE, partition: str = "batch_id",
+                 batch: int | None = None) -> DataFrame:
     """Append ``df`` to a table partitioned by ``partition``, replacing only the partitions it holds.
 
+    With ``batch``, ``df`` is all of that batch, and replaces it also when ``df`` has no rows.
+
     Results accumulate over batches, and writing a batch again replaces its own rows instead of
     adding them twice.
     """
@@ -83,6 +86,10 @@ def append_batch(df: DataFrame, table: str, database: str = DEFAULT_DATABASE, pa
     cols = [c for c in df.columns if c != partition] + [partition]
     ordered = df.select(*cols)
     name = ensure_table(spark, ordered, table, database, partition_by=(partition,))
+    if batch is not None:
+        kept = ", ".join(f"`{c}`" for c in cols[:-1])
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({partition} = {int(batch)}) SELECT {kept} FROM {{rows}}", rows=ordered)
+        return spark.table(name)
     # Catalog inserts take the overwrite mode from the session, not from write options.
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key)

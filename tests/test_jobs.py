@@ -232,3 +232,50 @@ def test_scores_carry_stable_surrogate_keys(spark):
         assert r["row_key"] == hashlib.md5(f"{r['batch_id']}:{r['ip']}".encode()).hexdigest()
     again = weblog.client_scores_table(spark, d, database="logweave_test").collect()
     assert sorted(tuple(r) for r in again) == sorted(tuple(r) for r in first)
+
+
+def _word_rows(spark, counts):
+    rows = spark.createDataFrame(list(counts.items()), "word string, n int")
+    return rows.select("word", F.explode(F.sequence(F.lit(1), "n"))).select("word")
+
+
+@pytest.mark.parametrize("frequent, rare", [(0, 20000), (25, 30000), (40, 0)])
+def test_top_words_fill_their_list(spark, frequent, rare):
+    from logweave.operators.wordcount import approx_top_words
+
+    counts = {f"f{i}": 2000 for i in range(frequent)} | {f"r{i}": 1 for i in range(rare)}
+    got = {r["word"]: r["n_est"] for r in approx_top_words(_word_rows(spark, counts)).collect()}
+    total = sum(counts.values())
+    assert len(got) == min(100, len(counts))
+    assert {w for w in counts if w[0] == "f"} <= set(got)
+    assert all(abs(n - counts[w]) <= 0.001 * total for w, n in got.items())
+
+
+def test_append_batch_empties_a_named_batch(spark):
+    from logweave.sources.tables import append_batch
+
+    rows = spark.createDataFrame([("a", 0), ("b", 0)], "ip string, batch_id bigint")
+    append_batch(rows, "emptied_batch", "logweave_test", batch=0)
+    append_batch(rows.withColumn("batch_id", F.lit(1).cast("bigint")), "emptied_batch", "logweave_test", batch=1)
+    out = append_batch(rows.where("ip = 'none'"), "emptied_batch", "logweave_test", batch=0)
+    assert sorted(r["batch_id"] for r in out.collect()) == [1, 1]
+
+
+def test_two_hop_paths_repeat_an_empty_middle_name(spark):
+    from logweave.operators.kinship import two_hop_paths
+
+    edges = spark.createDataFrame([("x", "")] * 300 + [("", None)] * 200 + [("", "y")], "child string, parent string")
+    got = {(r[0], r[1]): r[2] for r in two_hop_paths(edges).groupBy("grandchild", "grandparent").count().collect()}
+    assert got == {("x", None): 60000, ("x", "y"): 300}
+
+
+def test_visit_time_ignores_the_session_zone(spark):
+    from logweave.functions.logline import visit_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00' AS t").select(visit_time(F.col("t")).alias("v")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["v"] == "2026-03-08 2:30:00"
