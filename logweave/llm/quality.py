@@ -119,7 +119,7 @@ def resample(documents: DataFrame, good: DataFrame, unlike: float = UNLIKE, seed
 def keep_selected(documents: DataFrame, good: DataFrame) -> DataFrame:
     """The documents that resampling selects."""
     kept = resample(documents, good).where("selected").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, documents["doc_id"] == F.col("kept_id"), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 def good_labels(labels: DataFrame) -> DataFrame:
