@@ -11,15 +11,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field positions of the default IIS layout, counted from 0:
-# date, time, method (cs-method), url (cs-uri-stem), query (cs-uri-query), client ip (c-ip), status (sc-status).
+# date, time, method (cs-method), url (cs-uri-stem), query (cs-uri-query), client ip (c-ip),
+# agent (cs(User-Agent)), status (sc-status).
 DATE_FIELD = 0
 TIME_FIELD = 1
 METHOD_FIELD = 4
 URL_FIELD = 5
 QUERY_FIELD = 6
 IP_FIELD = 9
+AGENT_FIELD = 10
 STATUS_FIELD = 11
 MIN_FIELDS = 12
+# Fields of a whole line; the last four follow the agent.
+ALL_FIELDS = 15
 
 # Request times are UTC; the local clock of the site is UTC+8.
 LOCAL_OFFSET_HOURS = 8
@@ -48,6 +52,12 @@ def field(parts: Column, i: int) -> Column:
     return F.get(parts, i)
 
 
+def agent(parts: Column) -> Column:
+    """The user agent; in a line with too many fields it holds raw spaces and takes up the extra ones."""
+    spaced = F.concat_ws(" ", F.slice(parts, AGENT_FIELD + 1, F.greatest(F.size(parts) - ALL_FIELDS + 1, F.lit(0))))
+    return F.when(F.size(parts) > ALL_FIELDS, spaced).otherwise(field(parts, AGENT_FIELD))
+
+
 def is_directive(line: Column) -> Column:
     return line.startswith("#")
 

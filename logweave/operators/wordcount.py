@@ -12,7 +12,7 @@ frequent words cost one partial row per task rather than one row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.functions.text import single_space_tokens, whitespace_tokens
@@ -41,6 +41,21 @@ def word_count(words: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return words.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that best tell each file from the others: file_name, rank, word, n, files, weight.
+
+    A word weighs its count in the file times the log of all files over those that hold the word;
+    equal weights rank in byte order. Spark keeps only ``k`` words of a file per task before ranking.
+    """
+    counts = word_count(tokenize_whitespace(lines), by=("file_name",))
+    holders = counts.groupBy(F.col("word").alias("_word")).agg(F.count(F.lit(1)).alias("files"))
+    total = lines.agg(F.count_distinct("file_name").alias("_total"))
+    weight = F.round(F.col("n") * F.ln(total.scalar() / F.col("files")), 6)
+    weighed = counts.join(holders, F.col("word") == F.col("_word")).withColumn("weight", weight)
+    order = Window.partitionBy("file_name").orderBy(F.desc("weight"), "word")
+    return weighed.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("file_name", "rank", "word", "n", "files", "weight")
+
+
 # The distinct-word sketch has 2^16 buckets: about 0.4% standard error, the allowed 2% being
 # five deviations, in 32 KB per task.
 DISTINCT_LG_K = 16

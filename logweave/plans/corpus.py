@@ -73,3 +73,8 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return WC.approx_top_words(WC.whitespace_words(corpus_lines(spark, data_dir)))
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best tell each text file from the others."""
+    return WC.file_keywords(corpus_lines(spark, data_dir))

@@ -34,3 +34,11 @@ SELECT word, count(*) AS n FROM (SELECT unnest(t) AS word FROM ss) GROUP BY word
 
 WORD_COUNT_PER_FILE_SQL = f"""WITH {_WS_TOKENS}
 SELECT file_name, word, count(*) AS n FROM (SELECT file_name, unnest(t) AS word FROM ws) GROUP BY ALL"""
+
+FILE_KEYWORDS_SQL = f"""WITH {_WS_TOKENS},
+counts AS (SELECT file_name, word, count(*) AS n FROM (SELECT file_name, unnest(t) AS word FROM ws) GROUP BY ALL),
+weighed AS (
+  SELECT *, round(n * ln((SELECT count(DISTINCT file_name) FROM corpus_lines) / files), 6) AS weight
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM counts)
+), ranked AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY weight DESC, word) AS rank FROM weighed)
+SELECT file_name, rank, word, n, files, weight FROM ranked WHERE rank <= 10"""
