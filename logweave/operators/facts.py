@@ -71,8 +71,13 @@ def request_facts(requests: DataFrame, order: Sequence[str] = ("file_name", "lin
 
     When several requests share a key (a double write, or a POST after a GET in the same
     second), the values of the row all come from the last of them in ``order``.
+
+    Rows are grouped by the parts of the key, so that long urls are shuffled once. The parts hold no
+    spaces but the one in ``visit_time``, whose ends are of fixed form, so different parts never
+    join to the same key.
     """
-    return latest_per_key(with_fact_key(requests), "row_key", list(order), FACT_VALUES)
+    latest = latest_per_key(requests, ["ip", "visit_time", "url"], list(order), ["status", "method", "query"])
+    return latest.select(fact_row_key().alias("row_key"), *FACT_VALUES)
 
 
 def fact_store_current(store: DataFrame) -> DataFrame:

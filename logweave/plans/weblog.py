@@ -8,11 +8,12 @@ and returns its result as a DataFrame. Jobs that keep state write it to catalog
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.functions import logline as L
 from logweave.operators import accesslog as A
+from logweave.operators import crawlers as C
 from logweave.operators import facts as FT
 from logweave.operators import features as FE
 from logweave.operators.clustering import fit_two_means
@@ -33,12 +34,24 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.parse_requests(log_lines(spark, data_dir))
 
 
+def _parse_once(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Requests and malformed lines of the log, which is read and parsed once.
+
+    Both come from one written table. Only malformed lines keep their text in it, so reading them
+    back costs little beside the requests.
+    """
+    classified = A.classify_lines(A.drop_staging(lines)).where(F.col("kind") != A.KIND_DIRECTIVE)
+    text = F.when(F.col("kind") == A.KIND_REJECT, F.col("line")).alias("line")
+    parsed = materialize(classified.select(*A.REQUEST_COLUMNS, text, "reason", "kind"), "parsed-log")
+    return A.requests_of(parsed), A.rejects_of(parsed)
+
+
 def access_log_parse(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Requests of the complete log files, directives and malformed lines dropped; the
     malformed lines are written to the quarantine table (``request_rejects``) on the way."""
-    lines = log_lines(spark, data_dir)
-    table_reload(A.parse_rejects(lines), "request_rejects", database)
-    return A.parse_requests(lines)
+    parsed, rejects = _parse_once(log_lines(spark, data_dir))
+    table_reload(rejects, "request_rejects", database)
+    return parsed
 
 
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,19 +185,10 @@ def crawler_cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_facts_and_rejects(spark: SparkSession, lines: DataFrame, facts_of, facts_table: str,
                              database: str) -> DataFrame:
-    """Write the fact table built by ``facts_of(requests)`` and the quarantine of malformed lines.
-
-    Nothing is cached: the log is parsed once for the facts, while the line kinds are observed;
-    a second pass writes the quarantine only when that pass saw a malformed line.
-    """
-    kinds = Observation()
-    classified = A.classify_lines(A.drop_staging(lines), observation=kinds)
-    facts = table_reload(facts_of(A.requests_of(classified)), facts_table, database)
-    rejects = A.rejects_of(A.classify_lines(A.drop_staging(lines)))
-    if not kinds.get.get("rejects", 1):
-        rejects = spark.createDataFrame([], rejects.schema)
+    """Write the fact table built by ``facts_of(requests)`` and the quarantine of malformed lines."""
+    parsed, rejects = _parse_once(lines)
     table_reload(rejects, "request_rejects", database)
-    return facts
+    return table_reload(facts_of(parsed), facts_table, database)
 
 
 def features_from_facts(facts: DataFrame) -> DataFrame:
@@ -283,3 +287,32 @@ def client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_mix_per_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per client: requests and the counts and shares of 4xx and 5xx responses."""
     return FE.status_mix_per_client(requests(spark, data_dir))
+
+
+def _labelled_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client with page requests and its cluster, written once so that all reads see one fit."""
+    feats = _persisted_features(spark, data_dir)
+    try:
+        return materialize(fit_two_means(feats).assign(feats).select("ip", "cluster"), "labelled-clients")
+    finally:
+        feats.unpersist()
+
+
+def crawler_agent_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User agents and robots.txt fetches of each crawler-like client, to explain its label."""
+    return C.agent_profile(log_lines(spark, data_dir), crawler_like_clients(spark, data_dir))
+
+
+def page_readership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: requests by crawler-like clients and by readers, and distinct readers."""
+    return C.page_readership(requests(spark, data_dir), _labelled_clients(spark, data_dir))
+
+
+def crawler_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the crawler labels against clients that fetch robots.txt."""
+    return C.label_agreement(requests(spark, data_dir), _labelled_clients(spark, data_dir))
+
+
+def client_peak_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's busiest 60 seconds, to set request limits by."""
+    return C.peak_minute(requests(spark, data_dir))

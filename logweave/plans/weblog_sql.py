@@ -218,3 +218,10 @@ SELECT ip, count(*) AS requests,
        count(*) FILTER (WHERE regexp_full_match(status, '4[0-9]{{2}}')) / count(*) AS client_error_share,
        count(*) FILTER (WHERE regexp_full_match(status, '5[0-9]{{2}}')) / count(*) AS server_error_share
 FROM requests GROUP BY ip"""
+
+CLIENT_PEAK_MINUTE_SQL = f"""WITH {_REQUESTS},
+hits AS (SELECT DISTINCT ip, ts, url FROM requests),
+windows AS (
+  SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n FROM hits
+)
+SELECT ip, max(n) AS peak_requests, arg_min(ts, (-n, ts)) AS peak_start FROM windows GROUP BY ip"""

@@ -7,6 +7,8 @@ corpus files may be stored that way as Parquet, or read straight from text files
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,15 +35,14 @@ def text_lines(spark: SparkSession, path: str, with_file: bool = False) -> DataF
     return df.withColumnRenamed("value", "line")
 
 
+# The scheme and authority before a path.
+_STORE = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def _relative_name(path_col, root: str):
-    root = root.rstrip("/")
-    for scheme in ("file://", "file:"):
-        if root.startswith(scheme):
-            root = root[len(scheme):]
-    # _metadata.file_path is a URI such as file:///root/dir/a.log; keep what follows the root.
-    return F.regexp_replace(
-        F.regexp_replace(path_col, r"\Afile:(//)?", ""), r"\A" + _quote(root) + "/", ""
-    )
+    # _metadata.file_path is an encoded URI such as hdfs://store/logs/host%201/a.log; keep what follows the root.
+    decoded = F.url_decode(F.replace(F.regexp_replace(path_col, _STORE, ""), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A" + _quote(re.sub(_STORE, "", root).rstrip("/")) + "/", "")
 
 
 def _quote(s: str) -> str:

@@ -53,6 +53,8 @@ CASES = [
     (kin.two_hop_paths, kin_sql.TWO_HOP_PATHS_SQL, ["kin_lines"]),
     (kin.keyed_edges_scan, kin_sql.KEYED_EDGES_SCAN_SQL, ["kin_lines"]),
     (weblog.client_sessions, weblog_sql.CLIENT_SESSIONS_SQL, LOG),
+    (weblog.client_peak_minute, weblog_sql.CLIENT_PEAK_MINUTE_SQL, LOG),
+    (corpus.file_keywords, corpus_sql.FILE_KEYWORDS_SQL, ["corpus_lines"]),
     (weblog.status_mix_per_client, weblog_sql.STATUS_MIX_PER_CLIENT_SQL, LOG),
 ]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logweave.operators import accesslog as A
 from logweave.operators import features as FE
 from logweave.sources.lines import log_files
-from logweave.streaming.logstream import LogStreamJob, batch_costs_from_scores, current_facts
+from logweave.streaming.logstream import LogStreamJob, batch_costs_from_scores
 
 HEADER = "#Fields: date time s-sitename s-ip cs-method cs-uri-stem cs-uri-query s-port cs-username c-ip cs(User-Agent) sc-status"
 
@@ -82,10 +82,10 @@ def test_stream_equals_batch_per_file(spark):
                for r in job.table("scores").where(F.col("batch_id") == i).collect()}
         assert got == expect, name
 
-    facts = {r["row_key"]: (r["method"], r["batch_id"]) for r in current_facts(job.table("facts")).collect()}
+    facts = {r["row_key"]: (r["method"], r["batch_id"]) for r in job.table("facts").collect()}
     # The same request in a later batch wins; the POST of another host's file came in between.
     assert facts["10.0.0.12024-01-01 9:00:00/a.aspx"] == ("GET", 3)
-    assert len(facts) == 7
+    assert len(facts) == job.table("facts").count() == 7
 
     costs = {r["batch_id"]: (r["clients"], round(r["cost"], 9)) for r in job.table("batch_costs").collect()}
     again = {r["batch_id"]: (r["clients"], round(r["cost"], 9)) for r in batch_costs_from_scores(job.table("scores")).collect()}
@@ -104,11 +104,13 @@ def test_restart_and_replay_lose_and_repeat_nothing(spark):
     job.run_available()
     once = sorted(tuple(r) for r in job.table("requests").collect())
     assert {r[0] for r in once} == {0, 1, 2, 3}
+    stored = sorted(tuple(r) for r in job.table("facts").collect())
     # Replaying a batch (at-least-once delivery) rewrites the same partition.
     files = spark.read.text(f"{base}/logs/h2/W3SVC1/u_ex240101.log", lineSep="\n").select(
         "value", "_metadata")
     job.process_batch(files, 1)
     assert sorted(tuple(r) for r in job.table("requests").collect()) == once
+    assert sorted(tuple(r) for r in job.table("facts").collect()) == stored
 
     full = tempfile.mkdtemp(prefix="logweave-full-")
     land(f"{full}/logs", FILES)
