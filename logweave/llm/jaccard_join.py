@@ -331,10 +331,13 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document, that of the smallest doc_id, of each group of similar documents."""
-    kept = (similar_documents(documents, width, percent).where("doc_id = component_id")
+    """One document, that of the smallest doc_id, of each group of similar documents.
+
+    Rows of the same doc_id are one document and stay together; rows without one all stay.
+    """
+    kept = (similar_documents(documents, width, percent).where("doc_id is null or doc_id = component_id")
             .select(F.col("doc_id").alias("kept_id")).distinct())
-    return documents.join(kept, documents["doc_id"] == F.col("kept_id"), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
