@@ -13,17 +13,19 @@ from logweave.session import materialize
 def components(links: DataFrame) -> DataFrame:
     """One row per vertex of ``links`` (a, b): vertex and component, a vertex that stands for it.
 
-    Every round merges each vertex into the neighbour that comes first in a random order, then
-    keeps only links between different merged vertices, so a few rounds suffice for long chains
-    too. Each round is written to the shared checkpoint folder. No neighbourhood is collected.
+    Every round merges each vertex into the neighbour with the most links, if that has more than
+    itself, then keeps only links between different merged vertices. The numbers of links are
+    multiplied by a random factor between 1 and 2, so a few rounds suffice for stars and long chains
+    alike. Each round is written to the shared checkpoint folder. No neighbourhood is collected.
     """
     steps: list[DataFrame] = []
     while not links.isEmpty():
-        order = F.lit(len(steps))
-        both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        first = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b", order)).alias("b"))
-        label = F.when(F.xxhash64("b", order) < F.xxhash64("a", order), F.col("b")).otherwise(F.col("a"))
-        step = materialize(first.select(F.col("a").alias("vertex"), label.alias("component")), "component-steps")
+        numbers = links.select(F.explode(F.array("a", "b")).alias("near")).groupBy("near").count()
+        factor = 1 + F.pmod(F.xxhash64("near", F.lit(len(steps))), F.lit(1 << 30)) / float(1 << 30)
+        ranked = numbers.select("near", (F.col("count") * factor).alias("rank"))
+        pairs = [F.struct(F.col(v).alias("vertex"), F.col(n).alias("near")) for v in "ab" for n in "ab"]  # a vertex is near itself
+        near = links.select(F.explode(F.array(*pairs)).alias("pair")).select("pair.*").join(ranked, "near")
+        step = materialize(near.groupBy("vertex").agg(F.max_by("near", "rank").alias("component")), "component-steps")
         steps.append(step)
         from_a = step.select(F.col("vertex").alias("a"), F.col("component").alias("to_a"))
         from_b = step.select(F.col("vertex").alias("b"), F.col("component").alias("to_b"))

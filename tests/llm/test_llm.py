@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm import chat, decontamination, fixity, jaccard_join, langid, licences, mixing, neighbours, quality, token_counts
+from logweave.llm import chat, components, decontamination, fixity, jaccard_join, langid, licences, mixing, neighbours, quality, token_counts
 from tests.conftest import sf_dir
 
 DOCS = "doc_id long, text string, lang string, source string, vertex string"
@@ -57,6 +57,23 @@ def test_similar_documents_equal_brute_force(spark, width, percent):
     assert jaccard_join.similar_documents(docs(spark, [])).count() == 0
 
 
+def test_components_of_stars_and_chains(spark):
+    star = [(0, i) for i in range(1, 300)]
+    chain = [(i, i + 1) for i in range(1000, 1200)]
+    found = components.components(spark.createDataFrame(star + chain + [(5000, 5001)], "a long, b long")).collect()
+    groups = {}
+    for row in found:
+        groups.setdefault(row["component"], []).append(row["vertex"])
+    assert sorted(map(sorted, groups.values())) == [list(range(300)), list(range(1000, 1201)), [5000, 5001]]
+
+
+def test_documents_without_an_id_stay(spark):
+    rows = [(1, "a b c d e f g", None, "s", ""), (2, "A b c d e f g", None, "s", ""), (None, "some other words", None, "s", "")]
+    table = spark.createDataFrame(rows, DOCS)
+    assert {r["doc_id"] for r in jaccard_join.keep_one_of_each(table).collect()} == {1, None}
+    assert {r["doc_id"] for r in mixing.mixed_documents(table, share=2.0).collect()} == {1, 2, None}
+
+
 def test_token_counts_equal_the_tokenizer(spark):
     from tokenizers import Tokenizer
 
