@@ -211,8 +211,11 @@ def _may_link(percent: int):
     return check
 
 
-def _pairs_in_blocks(percent: int):
-    """For mapInArrow on whole block pairs of groups: pairs of different labels that the sketches allow."""
+def _pairs_in_blocks(percent: int, nearest: bool):
+    """For mapInArrow on whole block pairs of groups: pairs of different labels that the sketches allow.
+
+    With nearest, only one for each set of the first block: the pair that the sketches favour most.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
@@ -234,7 +237,13 @@ def _pairs_in_blocks(percent: int):
             for at in range(0, len(left), 64):
                 rows = left[at : at + 64]
                 differ = np.bitwise_count(folded[rows][:, None] ^ folded[right][None]).sum(2, dtype=np.int64)
-                i, j = np.nonzero((differ <= _allowed(sizes[rows][:, None], sizes[right][None], percent)) & (labels[rows][:, None] != labels[right][None]))
+                room = _allowed(sizes[rows][:, None], sizes[right][None], percent) - differ
+                room[labels[rows][:, None] == labels[right][None]] = -1
+                if nearest:
+                    i, j = np.arange(len(rows)), room.argmax(1)
+                    i, j = i[room[i, j] >= 0], j[room[i, j] >= 0]
+                else:
+                    i, j = np.nonzero(room >= 0)
                 one, two = ids[rows[i]], ids[right[j]]
                 pairs.update(zip(np.minimum(one, two).tolist(), np.maximum(one, two).tolist()))
         yield pa.RecordBatch.from_pydict({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
@@ -280,6 +289,25 @@ def _verified(pairs: DataFrame, vertices: DataFrame, documents: DataFrame, perce
     return materialize(pairs.mapInArrow(_similar(percent, width), "a long, b long").distinct(), "links")
 
 
+def _pairs_apart(shared: DataFrame, groups: DataFrame, vertices: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Pairs (a, b) that share a segment, lie in different components and may link by their sketches.
+
+    Similar sets share many segments; of segments with the same members, one is looked at.
+    """
+    labels = groups.select(F.col("vertex").alias("member"), F.col("component").alias("label"))
+    labelled = shared.select("mark", "member").join(labels, "member", "left").withColumn("label", F.coalesce("label", "member"))
+    members = [F.bit_xor(F.xxhash64("member", F.lit(k))).alias(f"members_{k}") for k in range(2)]
+    torn = (labelled.groupBy("mark").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("rows"), *members)
+            .where("low < high").groupBy("rows", "members_0", "members_1").agg(F.min("mark").alias("mark"))
+            .select("mark", F.ceil(F.col("rows") / GROUP_BLOCK).cast("int").alias("blocks")))
+    apart = labelled.join(torn, "mark").withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
+    blocks = (apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .withColumn("low_block", F.least("block", "other")).withColumn("high_block", F.greatest("block", "other"))
+              .join(vertices.select(F.col("vertex").alias("member"), "n_shingles", "sketch"), "member"))
+    return (blocks.select("mark", "low_block", "high_block", "block", "member", "label", "n_shingles", "sketch")
+            .repartition("mark", "low_block", "high_block").mapInArrow(_pairs_in_blocks(percent, nearest), "a long, b long").distinct())
+
+
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar n-gram sets: doc_id, n_shingles, component_id.
 
@@ -308,20 +336,12 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     pair = [F.least("member", "pivot").alias("a"), F.greatest("member", "pivot").alias("b")]
     links = _verified(shared.where("member <> pivot").select(*pair).distinct(), vertices, documents, percent, width)
     groups = components(links)
-
-    labels = groups.select(F.col("vertex").alias("member"), F.col("component").alias("label"))
-    labelled = shared.join(labels, "member", "left").withColumn("label", F.coalesce("label", "member"))
-    torn = (labelled.groupBy("mark").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("rows"))
-            .where("low < high").select("mark", F.ceil(F.col("rows") / GROUP_BLOCK).cast("int").alias("blocks")))
-    apart = labelled.join(torn, "mark").withColumn("block", F.pmod(F.xxhash64("member"), "blocks").cast("int"))
-    blocks = (apart.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .withColumn("low_block", F.least("block", "other")).withColumn("high_block", F.greatest("block", "other"))
-              .join(vertices.select(F.col("vertex").alias("member"), "n_shingles", "sketch"), "member"))
-    rest = (blocks.select("mark", "low_block", "high_block", "block", "member", "label", "n_shingles", "sketch")
-            .repartition("mark", "low_block", "high_block").mapInArrow(_pairs_in_blocks(percent), "a long, b long").distinct())
-    more = _verified(rest, vertices, documents, percent, width)
-    if not more.isEmpty():
-        groups = components(links.union(more))
+    # What the pivots left apart: first each set with its nearest one, then all pairs still in different components.
+    for nearest in (True, False):
+        more = _verified(_pairs_apart(shared, groups, vertices, percent, nearest), vertices, documents, percent, width)
+        if not more.isEmpty():
+            links = links.union(more)
+            groups = components(links)
 
     joined = vertices.join(groups, "vertex", "left").withColumn("component", F.coalesce("component", "vertex"))
     smallest = joined.groupBy("component").agg(F.min("doc_id").alias("component_id"))
