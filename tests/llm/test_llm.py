@@ -169,3 +169,25 @@ def test_licence_notices(spark):
     texts = [sentence(rng, 40) for _ in range(60)] + [sentence(rng, 9) + "\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", None, ""]
     got = {r["doc_id"]: (r["paragraph"], r["family"]) for r in licences.licence_notices(docs(spark, texts)).collect()}
     assert got == {60: (1, "MIT"), 61: (0, "CC-BY-NC-4.0")}
+
+
+def test_licence_notices_with_other_words_and_over_lines(spark):
+    rng = random.Random(7)
+    # Made-up owner; the wordings are those of the licences.
+    notices = {
+        "Copyright 2024 Jane Roe. Released under the MIT License.": (0, "MIT"),
+        "This project is released under the MIT License, see LICENSE for details.": (0, "MIT"),
+        "# SPDX-License-Identifier: MIT\nimport os": (0, "MIT"),
+        "Jane Roe\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\n"
+        "in the Software without restriction, including without limitation the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, subject to the following conditions:": (2, "MIT"),
+        " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.": (0, "GPL-3.0"),
+        "Neither the name of the copyright holder nor the names of its\ncontributors may be used to endorse or promote products derived from\n"
+        "this software without specific prior written permission.": (0, "BSD-3-Clause"),
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:": (0, "unknown"),
+        "Licensed under the Apache License, Version 2.0. " + sentence(rng, 300).capitalize(): (0, "Apache-2.0"),
+    }
+    texts = [*notices, *(sentence(rng, 40) for _ in range(60))]
+    got = [(r["doc_id"], (r["paragraph"], r["family"])) for r in licences.licence_notices(docs(spark, texts)).collect()]
+    assert sorted(got) == list(enumerate(notices.values()))
