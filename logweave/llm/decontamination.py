@@ -1,6 +1,6 @@
 """Find benchmark texts inside documents by greedy string tiling.
 
-Seeds are runs of WIDTH equal words. Documents that hold a seed of a benchmark text are joined with
+Seeds are runs of WIDTH equal words, or a whole benchmark text that has fewer. Documents that hold a seed of a benchmark text are joined with
 it on the seeds. For each such pair the longest common run of words that no earlier tile overlaps
 is marked again and again, found by hashes of runs (running Karp-Rabin matching), until none of
 WIDTH words is left. The tiles may stand in any order, so reordered passages are found too. A
@@ -29,31 +29,38 @@ def _seed_rows(width: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = scan_words(batch.column("text"))
-            hashes, bounds = shingles(words, width)
-            counts = np.diff(bounds)
-            yield pa.RecordBatch.from_pydict({"item_id": np.repeat(batch.column("item_id").to_numpy(), counts), "seed": hashes.view(np.int64),
-                                              "bit": (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64) + 1})
+            sizes = np.minimum(np.diff(words.bounds), width)
+            for size in np.unique(sizes[sizes > 0]).tolist():
+                hashes, bounds = shingles(words, size)
+                mine = np.repeat(sizes == size, np.diff(bounds))
+                seeds = hashes[mine]
+                yield pa.RecordBatch.from_pydict({"item_id": np.repeat(batch.column("item_id").to_numpy(), np.diff(bounds))[mine], "seed": seeds.view(np.int64),
+                                                  "bit": (seeds & np.uint64(FILTER_BITS - 1)).astype(np.int64) + 1, "size": np.full(len(seeds), size, np.int32)})
 
     return rows
 
 
-def _documents_with_seeds(bits: np.ndarray, width: int):
-    """For mapInArrow: documents with runs that pass the filter, with those runs and all their words' hashes."""
+def _documents_with_seeds(bits: np.ndarray, sizes: list[int]):
+    """For mapInArrow: documents with runs of one of the sizes that pass the filter, with those runs and all their words' hashes."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 words = scan_words(batch.column("text"))
-                hashes, bounds = shingles(words, width)
-                place = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-                hits = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
-                owner = np.searchsorted(bounds, hits, "right") - 1
+                owners, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+                for size in sizes:
+                    hashes, bounds = shingles(words, size)
+                    place = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+                    hits = np.flatnonzero(bits[place >> 3] >> (place & 7).astype(np.uint8) & 1)
+                    owners.append(np.searchsorted(bounds, hits, "right") - 1)
+                    seeds.append(hashes[hits])
+                owner, passed = np.concatenate(owners), np.concatenate(seeds)
                 found = np.unique(owner)
                 ids = batch.column("doc_id").to_pylist()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([ids[i] for i in found], pa.int64()),
-                    pa.array([np.unique(hashes[hits[owner == i]]).view(np.int64) for i in found], pa.list_(pa.int64())),
+                    pa.array([np.unique(passed[owner == i]).view(np.int64) for i in found], pa.list_(pa.int64())),
                     pa.array([words.hashes[words.bounds[i] : words.bounds[i + 1]].tobytes() for i in found], pa.binary())], names=["doc_id", "seeds", "words"])
 
     return rows
@@ -133,13 +140,14 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, width: in
     whole. Null and empty texts match nothing; repeated rows count once; other columns are ignored.
     """
     items = benchmark.where("text is not null and item_id is not null").select(F.col("item_id").cast("long"), "text").distinct()
-    seeds = materialize(items.mapInArrow(_seed_rows(width), "item_id long, seed long, bit long"), "benchmark-seeds")
+    seeds = materialize(items.mapInArrow(_seed_rows(width), "item_id long, seed long, bit long, size int"), "benchmark-seeds")
+    sizes = sorted(row["size"] for row in seeds.select("size").distinct().collect())  # at most width numbers
     filled = np.zeros(FILTER_BITS // 8, np.uint8)
     packed = seeds.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
     for row in packed.collect():  # at most FILTER_BITS bits
         start = (row["bucket"] - 1) * 4096  # buckets of 4,096 bytes, counted from 1 like the bits
         filled[start : start + 4096] = np.frombuffer(bytes(row["bits"]), np.uint8)
-    marked = materialize(documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_documents_with_seeds(filled, width), "doc_id long, seeds array<long>, words binary"), "seeded-documents")
+    marked = materialize(documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(_documents_with_seeds(filled, sizes), "doc_id long, seeds array<long>, words binary"), "seeded-documents")
     pairs = (marked.select("doc_id", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item_id").distinct(), "seed").select("doc_id", "item_id").distinct())
     sides = pairs.join(marked.select("doc_id", "words"), "doc_id").join(items.mapInArrow(_item_words, "item_id long, item_hashes binary"), "item_id")
     found = sides.mapInArrow(_tiled(width), "doc_id long, item_id long, item_words long, covered_words long, tiles array<struct<doc_word: long, item_word: long, length: long>>")

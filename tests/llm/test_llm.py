@@ -115,6 +115,15 @@ def test_benchmark_texts_are_found_whole_and_reordered(spark):
     assert sorted(r["doc_id"] for r in decontamination.without_benchmark(docs(spark, texts), items).collect()) == [2, 3, 4, 5]
 
 
+def test_short_benchmark_texts_are_found_inside_long_documents(spark):
+    rng = random.Random(4)
+    long = sentence(rng, 40)
+    items = spark.createDataFrame([(1, "Zebra"), (2, "one two  three four"), (3, long)], "item_id long, text string")
+    texts = [f"{sentence(rng, 30)} zebra {sentence(rng, 30)}", f"{sentence(rng, 9)} One two three\nfour {sentence(rng, 9)}", "one two three and four " + sentence(rng, 30), "zebra", f"x {long} zebra", "one two three"]
+    got = sorted((r["doc_id"], r["item_id"], r["covered_words"]) for r in decontamination.contaminated_documents(docs(spark, texts), items).collect())
+    assert got == [(0, 1, 1), (1, 2, 4), (3, 1, 1), (4, 1, 1), (4, 3, 40)]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, sentence(rng, rng.randrange(0, 60)), None, s, "") for i, s in enumerate(["a", "b", "c", None, ""] * 300)] + [(9999, None, None, "a", "")]
