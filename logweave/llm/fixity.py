@@ -4,12 +4,15 @@ The records of an archive file are hashed. Their hashes, in the order of their o
 together for each range of RANGE bytes, those of FANOUT ranges for each wider range, and so on up to
 one root per archive. Two replicas are compared root by root; below, only ranges whose hashes differ
 are looked at, down to the records at fault. Ranges are cut by offset, so a lost record changes only
-the ranges that held it.
+the ranges that held it. Records without an offset are dealt over ranges below 0 by a hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.session import materialize
@@ -24,6 +27,21 @@ def record_digests(records: DataFrame) -> DataFrame:
     return materialize(records.select("archive", "offset", "record_id", F.length(content).cast("long").alias("length"), F.sha2(content, 256).alias("digest")).distinct(), "record-digests")
 
 
+def _place() -> Column:
+    """A record's offset, or a place below 0 for a record without one."""
+    spread = F.pmod(F.xxhash64(F.coalesce(F.col("record_id").cast("string"), F.col("digest"))), F.lit(1 << 20))
+    return F.coalesce(F.col("offset").cast("long"), -1 - spread * RANGE)
+
+
+def _join(one: DataFrame, two: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on the keys, null with null."""
+    other = two.withColumnsRenamed({k: f"other_{k}" for k in keys})
+    joined = one.join(other, reduce(and_, (F.col(k).eqNullSafe(F.col(f"other_{k}")) for k in keys)), how)
+    if how == "left_semi":
+        return joined
+    return joined.withColumns({k: F.coalesce(k, f"other_{k}") for k in keys}).drop(*(f"other_{k}" for k in keys))
+
+
 def _hash_children(nodes: DataFrame, part: str, width: int) -> DataFrame:
     children = F.array_sort(F.collect_list(F.struct(part, "digest")))
     joined = F.concat_ws(";", F.transform(children, lambda c: F.concat_ws(":", c[part].cast("string"), c["digest"])))
@@ -33,7 +51,7 @@ def _hash_children(nodes: DataFrame, part: str, width: int) -> DataFrame:
 
 def merkle_levels(leaves: DataFrame, levels: int) -> list[DataFrame]:
     """Range hashes (archive, range, digest) from the narrowest ranges up; the last has wide enough ranges for one root."""
-    tree = [materialize(_hash_children(leaves, "offset", RANGE), "fixity-ranges")]
+    tree = [materialize(_hash_children(leaves.withColumn("offset", _place()), "offset", RANGE), "fixity-ranges")]
     for _ in range(levels - 1):
         tree.append(_hash_children(tree[-1], "range", FANOUT))
     return tree
@@ -44,7 +62,9 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
 
     Both tables have archive, offset, record_id and content (text or bytes; null is empty). fault is
     ``changed``, ``missing`` (not in the replica) or ``added``. Equal replicas, or two empty ones,
-    give no rows; exactly repeated records count once; other columns are ignored.
+    give no rows; exactly repeated records count once; other columns are ignored. A null archive, offset or record_id
+    equals a null one. A record with neither offset nor record_id is known by its content alone, so a
+    change to it shows as one record missing and one added.
     """
     sides = [record_digests(original), record_digests(replica)]
     furthest = max(s.agg(F.max("offset")).first()[0] or 0 for s in sides)
@@ -56,11 +76,12 @@ def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     for one, two in zip(*(reversed(t) for t in trees)):
         if suspect is not None:
             parents = suspect.select("archive", F.col("range").alias("parent"))
-            one, two = (t.withColumn("parent", F.floor(F.col("range") / FANOUT)).join(parents, ["archive", "parent"], "left_semi").drop("parent") for t in (one, two))
-        both = one.withColumnRenamed("digest", "digest_1").join(two.withColumnRenamed("digest", "digest_2"), ["archive", "range"], "full")
+            one, two = (_join(t.withColumn("parent", F.floor(F.col("range") / FANOUT)), parents, ["archive", "parent"], "left_semi").drop("parent") for t in (one, two))
+        both = _join(one.withColumnRenamed("digest", "digest_1"), two.withColumnRenamed("digest", "digest_2"), ["archive", "range"], "full")
         suspect = materialize(both.where("not (digest_1 <=> digest_2)").select("archive", "range"), "suspect-ranges")
-    held = [s.withColumn("range", F.floor(F.col("offset") / RANGE)).join(suspect, ["archive", "range"], "left_semi").drop("range")
+    nameless = F.when(F.col("offset").isNull() & F.col("record_id").isNull(), F.col("digest"))
+    held = [_join(s.withColumn("range", F.floor(_place() / RANGE)), suspect, ["archive", "range"], "left_semi").drop("range").withColumn("nameless", nameless)
             .withColumnsRenamed({"length": f"length_{name}", "digest": f"digest_{name}"}) for s, name in zip(sides, ("original", "replica"))]
     fault = F.when(F.col("digest_replica").isNull(), "missing").when(F.col("digest_original").isNull(), "added").otherwise("changed")
-    return (held[0].join(held[1], ["archive", "offset", "record_id"], "full").where("not (digest_original <=> digest_replica)")
+    return (_join(held[0], held[1], ["archive", "offset", "record_id", "nameless"], "full").where("not (digest_original <=> digest_replica)")
             .select("archive", "offset", "record_id", fault.alias("fault"), "length_original", "length_replica", "digest_original", "digest_replica"))

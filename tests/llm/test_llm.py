@@ -173,6 +173,17 @@ def test_fixity_audit_names_the_faulty_records(spark):
     assert fixity.audit(one, one).isEmpty()
 
 
+def test_fixity_audit_of_records_without_archive_offset_or_id(spark):
+    schema = "archive long, offset long, record_id long, content string"
+    rows = [(None, 10, 1, "a"), (None, 10, 2, "b"), (3, None, 3, "c"), (3, None, 4, "d"), (3, 70, None, "e"), (3, 80, None, "f"), (None, None, None, "g"), (None, None, None, "h")]
+    # Made-up damage: b, c, e and g altered, d lost.
+    damaged = [(*r[:3], r[3].upper() if r[3] in "bceg" else r[3]) for r in rows if r[3] != "d"]
+    assert fixity.audit(spark.createDataFrame(rows, schema), spark.createDataFrame(rows, schema)).count() == 0
+    got = fixity.audit(spark.createDataFrame(rows, schema), spark.createDataFrame(damaged, schema)).collect()
+    faults = [(None, 10, 2, "changed"), (3, None, 3, "changed"), (3, None, 4, "missing"), (3, 70, None, "changed"), (None, None, None, "missing"), (None, None, None, "added")]
+    assert sorted(map(str, ((r["archive"], r["offset"], r["record_id"], r["fault"]) for r in got))) == sorted(map(str, faults))
+
+
 def test_licence_notices(spark):
     rng = random.Random(6)
     texts = [sentence(rng, 40) for _ in range(60)] + [sentence(rng, 9) + "\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", None, ""]
