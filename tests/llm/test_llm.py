@@ -217,7 +217,8 @@ def test_licences_of_other_versions_and_variants_stay_unknown(spark):
     rng = random.Random(8)
     others = ["This work is licensed under the GNU General Public License, version 2.", "Licensed under CC BY-SA 4.0.", "Licensed under CC BY-ND 4.0.", "Licensed under CC BY-NC-SA 4.0.",
               "This work is licensed under the GNU Lesser General Public License, version 3.", "Tool version 3 is licensed under the GNU General Public License, version 2.",
-              "Use of this source code is governed by a BSD 2-Clause license.", "SPDX-License-Identifier: MIT-0"]
+              "Use of this source code is governed by a BSD 2-Clause license.", "SPDX-License-Identifier: MIT-0",
+              "Secondary License means either the GNU General Public License, Version 2.0, or the GNU Affero General Public License, Version 3.0."]
     same = {"Tool version 2 is licensed under the GNU General Public License, version 3.": "GPL-3.0", "Licensed under GPLv3.": "GPL-3.0", "Licensed under CC-BY-4.0.": "CC-BY-4.0"}
     texts = [*others, *same, *(sentence(rng, 40) for _ in range(60))]
     got = {r["doc_id"]: r["family"] for r in licences.licence_notices(docs(spark, texts)).collect()}
