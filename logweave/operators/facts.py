@@ -24,6 +24,15 @@ def fact_row_key() -> Column:
     return composite_key(F.col("ip"), F.col("visit_time"), F.col("url"))
 
 
+def fact_part(buckets: int = 1) -> Column:
+    """The part of the stored fact table that a row key belongs to: the local day in the key, in ``buckets`` pieces.
+
+    Keys of one batch share few days, so a batch touches few parts.
+    """
+    day = F.regexp_extract("row_key", r"([0-9]{4}-[0-9]{2}-[0-9]{2}) [0-9]{1,2}:", 1)
+    return F.concat(day, F.lit("_"), F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("string"))
+
+
 def with_fact_key(requests: DataFrame) -> DataFrame:
     return requests.withColumn("row_key", fact_row_key())
 

@@ -38,6 +38,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, which may be any that Spark reads, and the path in it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, found = _file_system(spark, path)
+    return store.exists(found)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    store, found = _file_system(spark, path)
+    return [f.getPath().getName() for f in store.listStatus(found)] if store.exists(found) else []
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/logweave/{name}/{uuid.uuid4().hex}"
