@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from logweave.functions import logline as L
@@ -164,3 +164,19 @@ def log_file_audit(lines: DataFrame, offset_hours: int = L.LOCAL_OFFSET_HOURS) -
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+
+
+def response_times(lines: DataFrame) -> DataFrame:
+    """How long page requests take: url, requests, total_ms, median_ms and p95_ms.
+
+    The time is the last field of a whole line. Times are counted per url and value first, so that a
+    popular page costs no more rows than it has different times; the percentiles are exact.
+    """
+    parts = L.fields(F.col("line"))
+    taken = F.when((F.size(parts) >= L.ALL_FIELDS) & F.element_at(parts, -1).rlike(r"\A[0-9]{1,9}\z"), F.element_at(parts, -1)).cast("bigint")
+    requests = classify_lines(drop_staging(lines)).where((F.col("kind") == KIND_REQUEST) & L.is_page(F.col("url")))
+    times = requests.select("url", taken.alias("ms")).where("ms is not null").groupBy("url", "ms").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy("url").orderBy("ms"))
+    ranked = times.select("url", "ms", "n", upto.alias("upto"), F.sum("n").over(Window.partitionBy("url")).alias("requests"))
+    reached = lambda percent: F.min(F.when(F.col("upto") * 100 >= F.col("requests") * percent, F.col("ms")))
+    return ranked.groupBy("url").agg(F.sum("n").alias("requests"), F.sum(F.col("ms") * F.col("n")).alias("total_ms"), reached(50).alias("median_ms"), reached(95).alias("p95_ms"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweave.functions.text import composite_key
-from logweave.session import checkpoint_root, scratch_dir
+from logweave.operators.components import components
+from logweave.session import checkpoint_root, materialize, scratch_dir
 from logweave.sources.tables import ensure_database
 from logweave.sources.lines import delimited_columns
 
@@ -87,10 +88,10 @@ def two_hop_keyed(keyed: DataFrame, sep: str = KEY_SEP) -> DataFrame:
     Pairs are deduplicated per key with the smallest (grandchild, grandparent) winning a
     shared key, as a keyed store that keeps one row per key would hold them.
     """
-    e = keyed.select("child", "parent")
-    pairs = two_hop_paths(e)
+    first = keyed.select(F.col("child").alias("grandchild"), F.col("parent").alias("_mid"))
+    second = keyed.select(F.col("child").alias("_mid"), F.col("parent").alias("grandparent"))
     return (
-        pairs.select(composite_key(F.col("grandchild"), F.col("grandparent"), sep=sep).alias("row_key"),
+        first.join(second, "_mid").select(composite_key(F.col("grandchild"), F.col("grandparent"), sep=sep).alias("row_key"),
                      "grandchild", "grandparent")
         .where(F.col("row_key").isNotNull())
         .groupBy("row_key")
@@ -179,3 +180,19 @@ def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFram
     finally:
         e.unpersist()
     return spark.table(table)
+
+
+def families(edges: DataFrame) -> DataFrame:
+    """Everyone's family: person, family and members.
+
+    A family is all names linked by any chain of (child, parent) rows; its name is its smallest. Null and
+    empty names link nobody, and a name without links is a family of one.
+    """
+    named = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("child", "parent")]
+    known = edges.select(*named).distinct()
+    links = materialize(known.where("child <> parent").select(F.least("child", "parent").alias("a"), F.greatest("child", "parent").alias("b")).distinct(), "kin-links")
+    names = known.select(F.explode(F.array("child", "parent")).alias("person")).where("person is not null").distinct()
+    grouped = names.join(components(links), F.col("person") == F.col("vertex"), "left").select("person", F.coalesce("component", "person").alias("component"))
+    grouped = materialize(grouped, "kin-components")
+    sizes = grouped.groupBy("component").agg(F.min("person").alias("family"), F.count(F.lit(1)).alias("members"))
+    return grouped.join(sizes, "component").select("person", "family", "members")

@@ -87,3 +87,22 @@ def approx_top_words(words: DataFrame, k: int = 100, tracked: int = TOP_TRACKED)
              .select(F.explode(F.array_distinct(F.array("low", "high"))).alias("word"), F.lit(1).cast("bigint").alias("n_est")))
     listed = named.union(spare).groupBy("word").agg(F.max("n_est").alias("n_est"))
     return listed.orderBy(F.desc("n_est"), "word").limit(k)
+
+
+def collocations(lines: DataFrame, least: int = 5, min_score: float = 3.84) -> DataFrame:
+    """Neighbouring words that stand together more often than chance explains: first, second, n, expected, score.
+
+    A pair is a white-space token and the next one of its line. ``score`` is the log-likelihood ratio of
+    the pair's counts; 3.84 is the 5% limit for chance. Words' totals are sums over the counted pairs.
+    """
+    words = F.filter(F.arrays_zip(F.col("t").alias("first"), F.slice("t", 2, F.greatest(F.size("t"), F.lit(1))).alias("second")), lambda p: p["second"].isNotNull())
+    pairs = lines.select(whitespace_tokens(F.col("line")).alias("t")).select(F.explode(words).alias("p"))
+    counts = pairs.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    rows, columns = (counts.groupBy(w).agg(F.sum("n").alias(total)) for w, total in (("first", "r"), ("second", "c")))
+    total = counts.agg(F.sum("n")).scalar()
+    found = counts.where(F.col("n") >= least).join(rows, "first").join(columns, "second").withColumn("all", total)
+    n, r, c, every = (F.col(x) for x in ("n", "r", "c", "all"))
+    term = lambda seen, row, column: F.when(seen > 0, seen * F.log(seen * every / row / column)).otherwise(0.0)
+    score = 2 * (term(n, r, c) + term(r - n, r, every - c) + term(c - n, every - r, c) + term(every - r - c + n, every - r, every - c))
+    scored = found.select("first", "second", n.cast("bigint").alias("n"), (r * c / every).alias("expected"), score.alias("score"))
+    return scored.where((F.col("n") > F.col("expected")) & (F.col("score") >= min_score))

@@ -9,7 +9,7 @@ from logweave.functions.text import whitespace_tokens
 from logweave.operators import wordcount as WC
 from logweave.session import materialize
 from logweave.sources.exports import sorted_counts_export, stamped_counts_export
-from logweave.sources.lines import read_table, text_lines
+from logweave.sources.lines import read_table
 from logweave.sources.tables import DEFAULT_DATABASE, ensure_database
 
 CORPUS_TABLE = "corpus_lines"
@@ -40,12 +40,10 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_sorted_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              database: str = DEFAULT_DATABASE) -> DataFrame:
     """Count white-space words and replace ``out_dir`` with ``word<TAB>count`` lines in byte
-    order of the word; return the counts as read back from the export."""
-    out = out_dir or f"{_export_base(spark, database)}/word_count_sorted"
-    sorted_counts_export(word_count(spark, data_dir), out)
-    parts = F.split(F.col("line"), "\t", -1)
-    return text_lines(spark, out).select(
-        F.get(parts, 0).alias("word"), F.get(parts, 1).cast("bigint").alias("n"))
+    order of the word; return the counts, which are a table of this run and outlive later ones."""
+    counts = materialize(word_count(spark, data_dir), "word_counts")
+    sorted_counts_export(counts, out_dir or f"{_export_base(spark, database)}/word_count_sorted")
+    return counts
 
 
 def word_count_stamped_export(spark: SparkSession, data_dir: str, base_dir: str | None = None,
@@ -78,3 +76,8 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that best tell each text file from the others."""
     return WC.file_keywords(corpus_lines(spark, data_dir))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed phrases of the text files: word pairs more frequent than chance explains."""
+    return WC.collocations(corpus_lines(spark, data_dir))

@@ -42,3 +42,11 @@ weighed AS (
   FROM (SELECT *, count(*) OVER (PARTITION BY word) AS files FROM counts)
 ), ranked AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY weight DESC, word) AS rank FROM weighed)
 SELECT file_name, rank, word, n, files, weight FROM ranked WHERE rank <= 10"""
+
+WORD_COLLOCATIONS_SQL = f"""WITH {_WS_TOKENS},
+  pairs AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS p FROM ws WHERE len(t) > 1),
+  counts AS (SELECT p[1] AS first, p[2] AS second, count(*)::DOUBLE AS n FROM pairs GROUP BY ALL),
+  sums AS (SELECT *, sum(n) OVER (PARTITION BY first) AS r, sum(n) OVER (PARTITION BY second) AS c, sum(n) OVER () AS m FROM counts),
+  cells AS (SELECT *, [n, r - n, c - n, m - r - c + n] AS o, [r * c / m, r * (m - c) / m, (m - r) * c / m, (m - r) * (m - c) / m] AS e FROM sums),
+  scored AS (SELECT *, 2 * list_sum([CASE WHEN o[i] > 0 THEN o[i] * ln(o[i] / e[i]) ELSE 0 END FOR i IN [1, 2, 3, 4]]) AS score FROM cells)
+SELECT first, second, CAST(n AS BIGINT) AS n, e[1] AS expected, score FROM scored WHERE n >= 5 AND n > e[1] AND score >= 3.84"""

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.operators import kinship as K
-from logweave.operators.facts import keyed_upsert
 from logweave.session import materialize
 from logweave.sources.exports import delimited_export
-from logweave.sources.lines import delimited_columns, read_table, text_lines
+from logweave.sources.lines import read_table
 from logweave.sources.tables import DEFAULT_DATABASE, ensure_database, keyed_table_scan, reset_table, table_reload
 
 KIN_TABLE = "kin_lines"
@@ -33,11 +32,13 @@ def _export_dir(spark: SparkSession, database: str, name: str) -> str:
 def selfjoin_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          database: str = DEFAULT_DATABASE) -> DataFrame:
     """Reload the edge table, join it with itself and replace ``out_dir`` with
-    ``grandchild grandparent`` lines (NULL as \\N); return the exported pairs as read back."""
+    ``grandchild grandparent`` lines (NULL as \\N); return the exported pairs.
+
+    They are written as a table of this run first, so the result can be read after later runs."""
     edges = kin_table_load(spark, data_dir, database)
-    out = out_dir or _export_dir(spark, database, "selfjoin")
-    delimited_export(K.two_hop_paths(edges), out)
-    return delimited_columns(text_lines(spark, out), ["grandchild", "grandparent"])
+    paths = materialize(K.two_hop_paths(edges), "two-hop-paths")
+    delimited_export(paths, out_dir or _export_dir(spark, database, "selfjoin"))
+    return paths
 
 
 def kin_keyed_load(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -48,14 +49,9 @@ def kin_keyed_load(spark: SparkSession, data_dir: str, database: str = DEFAULT_D
 
 
 def selfjoin_keyed_store(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Reset both keyed tables, load the edges and upsert the distinct two-hop pairs into the result."""
+    """Reset both keyed tables, load the edges and store the distinct two-hop pairs in the result."""
     keyed = kin_keyed_load(spark, data_dir, database)
-    pairs = K.two_hop_keyed(keyed)
-    name = reset_table(spark, pairs, "kin_keyed_pairs", database)
-    # The upsert reads the table it replaces, so its result is written aside first.
-    merged = materialize(keyed_upsert(spark.table(name), pairs, "row_key", ["grandchild", "grandparent"]),
-                         "kin_keyed_pairs")
-    return table_reload(merged, "kin_keyed_pairs", database)
+    return table_reload(K.two_hop_keyed(keyed), "kin_keyed_pairs", database)
 
 
 def two_hop_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +84,8 @@ def keyed_edges_scan(spark: SparkSession, data_dir: str, database: str = DEFAULT
     """Load the keyed edge table, then read it back with its cells renamed to columns."""
     kin_keyed_load(spark, data_dir, database)
     return keyed_table_scan(spark, "kin_keyed_edges", {"child": "childname", "parent": "parentname"}, database)
+
+
+def kin_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's family: all people linked by any chain of parent and child records."""
+    return K.families(kin_edges(spark, data_dir))

@@ -61,3 +61,9 @@ GROUP BY 1 HAVING count(*) > 1"""
 
 KEYED_EDGES_SCAN_SQL = f"""WITH {_EDGES}, {_KEYED}
 SELECT row_key, child AS childname, parent AS parentname FROM kedges"""
+
+KIN_FAMILIES_SQL = f"""WITH RECURSIVE {_EDGES},
+  links AS (SELECT child AS a, parent AS b FROM edges WHERE child <> '' AND parent <> '' UNION SELECT parent, child FROM edges WHERE child <> '' AND parent <> ''),
+  people AS (SELECT child AS person FROM edges WHERE child <> '' UNION SELECT parent FROM edges WHERE parent <> ''),
+  reached AS (SELECT person, person AS other FROM people UNION SELECT r.person, l.b FROM reached r JOIN links l ON r.other = l.a)
+SELECT person, min(other) AS family, count(*) AS members FROM reached GROUP BY person"""

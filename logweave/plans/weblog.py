@@ -16,9 +16,11 @@ from logweave.operators import accesslog as A
 from logweave.operators import crawlers as C
 from logweave.operators import facts as FT
 from logweave.operators import features as FE
+from logweave.operators import redelivery, rollup, transitions
 from logweave.operators.clustering import fit_two_means
-from logweave.session import materialize, use_utc
+from logweave.session import materialize, scratch_dir, use_utc
 from logweave.sources.lines import read_table
+from logweave.sources.sorted_table import SortedTable
 from logweave.sources.tables import DEFAULT_DATABASE, append_batch, table_reload
 
 LOG_TABLE = "weblog_lines"
@@ -316,3 +318,49 @@ def crawler_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_peak_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's busiest 60 seconds, to set request limits by."""
     return C.peak_minute(requests(spark, data_dir))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click paths through the site: how often clients go from one page straight to the next."""
+    return transitions.page_transitions(requests(spark, data_dir))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log files whose requests arrived before under another name, whole or in part."""
+    return redelivery.redelivered_files(log_lines(spark, data_dir))
+
+
+def page_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages keep the server busy and make people wait."""
+    return A.response_times(log_lines(spark, data_dir))
+
+
+def client_feature_rollup(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Each client's features for the week ending on each day, from stored daily summaries.
+
+    The summaries go to the tables ``client_days`` and ``page_days``; ``rollup.features_of_days`` answers
+    other ranges from them."""
+    parsed = requests(spark, data_dir)
+    clients = table_reload(rollup.client_days(parsed), "client_days", database)
+    pages = table_reload(rollup.page_days(parsed), "page_days", database)
+    return materialize(rollup.features_of_days(clients, pages, pages), "client-weeks")
+
+
+def client_crawler_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's features and label in the stored requests and in the new log, to find clients that turned crawler-like."""
+    sides = {"before": features_from_facts(fact_store_current(spark, data_dir)), "after": client_features(spark, data_dir)}
+    labelled = []
+    for side, features in sides.items():
+        held = features.persist(StorageLevel.MEMORY_AND_DISK)
+        columns = [*FE.FEATURE_COLUMNS, "cluster"]
+        scores = fit_two_means(held).assign(held).withColumn("cluster", F.col("cluster").cast("int"))
+        labelled.append(materialize(scores.select("ip", *[F.col(c).alias(f"{side}_{c}") for c in columns]), f"clients-{side}"))
+        held.unpersist()
+    return labelled[0].join(labelled[1], "ip", "full")
+
+
+def request_prefix_scan(spark: SparkSession, data_dir: str, ip: str = "198.51.100.23") -> DataFrame:
+    """Everything that one client ever requested, read from the stored requests in key order by the beginning of its keys."""
+    table = SortedTable(spark, scratch_dir(spark, "requests-by-key"), "row_key")
+    table.write(log_fact_merge(spark, data_dir), rows_per_file=100_000)
+    return table.with_prefix(ip).where(F.col("ip") == ip)

@@ -225,3 +225,23 @@ windows AS (
   SELECT ip, ts, count(*) OVER (PARTITION BY ip ORDER BY ts RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECOND FOLLOWING) AS n FROM hits
 )
 SELECT ip, max(n) AS peak_requests, arg_min(ts, (-n, ts)) AS peak_start FROM windows GROUP BY ip"""
+
+PAGE_TRANSITIONS_SQL = f"""WITH {_REQUESTS},
+  pages AS (SELECT DISTINCT ip, ts, url FROM requests WHERE is_page),
+  steps AS (SELECT ip, url AS from_url, ts, lead(url) OVER w AS to_url, lead(ts) OVER w AS next_ts FROM pages WINDOW w AS (PARTITION BY ip ORDER BY ts, url))
+SELECT from_url, to_url, count(*) AS transitions, count(DISTINCT ip) AS clients
+FROM steps WHERE next_ts <= ts + INTERVAL 30 MINUTE GROUP BY ALL"""
+
+REDELIVERED_FILES_SQL = f"""WITH {_REQUESTS.replace("WHERE NOT (regexp_matches(file_name, '(^|/)[._][^/]*$') OR suffix(file_name, '._COPYING_'))", "")},
+  held AS (SELECT DISTINCT file_name, line FROM parsed WHERE len(f) >= 12 AND ts IS NOT NULL),
+  files AS (SELECT file_name, count(*) AS n, (SELECT max(file_time) FROM weblog_lines w WHERE w.file_name = h.file_name) AS t FROM held h GROUP BY file_name)
+SELECT a.file_name AS first_file, b.file_name AS again_file, a.n AS first_lines, b.n AS again_lines, count(*) AS shared_lines
+FROM held x JOIN held y ON x.line = y.line JOIN files a ON a.file_name = x.file_name JOIN files b ON b.file_name = y.file_name
+WHERE (a.t, a.file_name) < (b.t, b.file_name) GROUP BY ALL"""
+
+PAGE_RESPONSE_TIMES_SQL = f"""WITH {_REQUESTS},
+  timed AS (SELECT r.url, CAST(p.f[-1] AS BIGINT) AS ms FROM requests r JOIN parsed p USING (file_name, line_no)
+            WHERE r.is_page AND len(p.f) >= 15 AND regexp_full_match(p.f[-1], '[0-9]{{1,9}}'))
+SELECT url, count(*) AS requests, CAST(sum(ms) AS BIGINT) AS total_ms, quantile_disc(ms, 0.5) AS median_ms, quantile_disc(ms, 0.95) AS p95_ms FROM timed GROUP BY url"""
+
+REQUEST_PREFIX_SCAN_SQL = f"""SELECT * FROM ({LOG_FACT_MERGE_SQL}) WHERE ip = '198.51.100.23'"""

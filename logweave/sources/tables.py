@@ -7,9 +7,10 @@ EXISTS``, ``CREATE TABLE IF NOT EXISTS`` and ``INSERT OVERWRITE``; inputs are ne
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_DATABASE = "logweave"
 
@@ -66,10 +67,26 @@ def reset_table(spark: SparkSession, df: DataFrame, table: str, database: str =
     return name
 
 
-def keyed_table_scan(spark: SparkSession, table: str, mapping: Mapping[str, str],
-                     database: str = DEFAULT_DATABASE, key: str = "row_key") -> DataFrame:
-    """Read a keyed table with chosen cells renamed: ``mapping`` is {stored column: new name}."""
+def current_cells(rows: DataFrame, key: str, version: str, cells: Iterable[str]) -> DataFrame:
+    """One row per key: each cell from the newest version where it is not NULL, and the newest ``version``.
+
+    Of cells with the same version, the greatest counts.
+    """
+    # max_by skips rows whose ordering is NULL, so NULL cells never win.
+    newest = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.struct(version, c))).alias(c) for c in cells]
+    return rows.groupBy(key).agg(*newest, F.max(version).alias(version))
+
+
+def keyed_table_scan(spark: SparkSession, table: str, mapping: Mapping[str, str], database: str = DEFAULT_DATABASE,
+                     key: str = "row_key", version: str | None = None) -> DataFrame:
+    """Read a keyed table with chosen cells renamed: ``mapping`` is {stored column: new name}.
+
+    A table that keeps several versions of a row names the column that orders them as ``version``; its
+    current rows are read.
+    """
     t = spark.table(qualified(database, table))
+    if version is not None:
+        t = current_cells(t, key, version, mapping)
     return t.select(t[key], *[t[c].alias(n) for c, n in mapping.items()])
 
 

@@ -56,6 +56,12 @@ CASES = [
     (weblog.client_peak_minute, weblog_sql.CLIENT_PEAK_MINUTE_SQL, LOG),
     (corpus.file_keywords, corpus_sql.FILE_KEYWORDS_SQL, ["corpus_lines"]),
     (weblog.status_mix_per_client, weblog_sql.STATUS_MIX_PER_CLIENT_SQL, LOG),
+    (weblog.page_transitions, weblog_sql.PAGE_TRANSITIONS_SQL, LOG),
+    (weblog.redelivered_files, weblog_sql.REDELIVERED_FILES_SQL, LOG),
+    (weblog.page_response_times, weblog_sql.PAGE_RESPONSE_TIMES_SQL, LOG),
+    (weblog.request_prefix_scan, weblog_sql.REQUEST_PREFIX_SCAN_SQL, ["weblog_lines", "fact_store"]),
+    (kin.kin_families, kin_sql.KIN_FAMILIES_SQL, ["kin_lines"]),
+    (corpus.word_collocations, corpus_sql.WORD_COLLOCATIONS_SQL, ["corpus_lines"]),
 ]
 
 
