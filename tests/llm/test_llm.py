@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm import chat, components, decontamination, fixity, jaccard_join, langid, licences, mixing, neighbours, quality, token_counts
+from logweave.llm import chat, decontamination, fixity, jaccard_join, langid, licences, mixing, neighbours, quality, token_counts
+from logweave.operators import components
 from tests.conftest import sf_dir
 
 DOCS = "doc_id long, text string, lang string, source string, vertex string"
