@@ -159,7 +159,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, width: in
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark text."""
     found = materialize(contaminated_documents(documents, benchmark).select(F.col("doc_id").alias("found_id")).distinct(), "contaminated")
-    return documents.join(found, documents["doc_id"] == F.col("found_id"), "left_anti")
+    return documents.join(found, documents["doc_id"] == found["found_id"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

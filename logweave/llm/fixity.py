@@ -12,7 +12,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.session import materialize
@@ -21,10 +21,32 @@ RANGE = 1 << 16
 FANOUT = 16
 
 
+def warc_record() -> Column:
+    """A page (url, html) as a WARC response record."""
+    body = F.coalesce("html", F.lit(""))
+    return F.concat(F.lit("WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: "), F.coalesce("url", F.lit("")), F.lit("\r\nContent-Length: "),
+                    F.octet_length(body).cast("string"), F.lit("\r\n\r\n"), body, F.lit("\r\n\r\n"))
+
+
+def archived_pages(pages: DataFrame, content: Column, per_archive: int = 500) -> DataFrame:
+    """Length, digest and place of each page's record in archive files of ``per_archive`` page ids.
+
+    Records follow each other by page_id. They are hashed first, so that no page is moved whole.
+    """
+    records = pages.where("page_id is not null").select(F.floor(F.col("page_id") / per_archive).alias("archive"), F.col("page_id").alias("record_id"), *_measured(content))
+    before = Window.partitionBy("archive").orderBy("record_id").rowsBetween(Window.unboundedPreceding, -1)
+    return records.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+
+
+def _measured(content: Column) -> tuple[Column, Column]:
+    found = F.coalesce(content.cast("binary"), F.lit(b""))
+    return F.length(found).cast("long").alias("length"), F.sha2(found, 256).alias("digest")
+
+
 def record_digests(records: DataFrame) -> DataFrame:
-    """The leaves: archive, offset, record_id, length and digest (SHA-256) of each record's content."""
-    content = F.coalesce(F.col("content").cast("binary"), F.lit(b""))
-    return materialize(records.select("archive", "offset", "record_id", F.length(content).cast("long").alias("length"), F.sha2(content, 256).alias("digest")).distinct(), "record-digests")
+    """The leaves: archive, offset, record_id, length and digest (SHA-256) of each record's content, if ``records`` doesn't have the last two."""
+    known = {"length", "digest"} <= set(records.columns)
+    return materialize(records.select("archive", "offset", "record_id", *(("length", "digest") if known else _measured(F.col("content")))).distinct(), "record-digests")
 
 
 def _place() -> Column:
@@ -51,7 +73,9 @@ def _hash_children(nodes: DataFrame, part: str, width: int) -> DataFrame:
 
 def merkle_levels(leaves: DataFrame, levels: int) -> list[DataFrame]:
     """Range hashes (archive, range, digest) from the narrowest ranges up; the last has wide enough ranges for one root."""
-    tree = [materialize(_hash_children(leaves.withColumn("offset", _place()), "offset", RANGE), "fixity-ranges")]
+    named = F.sha2(F.concat_ws(":", F.coalesce(F.col("record_id").cast("string"), F.lit("")), "digest"), 256)
+    placed = leaves.select("archive", _place().alias("offset"), named.alias("digest"))
+    tree = [materialize(_hash_children(placed, "offset", RANGE), "fixity-ranges")]
     for _ in range(levels - 1):
         tree.append(_hash_children(tree[-1], "range", FANOUT))
     return tree
@@ -60,7 +84,8 @@ def merkle_levels(leaves: DataFrame, levels: int) -> list[DataFrame]:
 def audit(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that differ between two replicas: archive, offset, record_id, fault, and both lengths and digests.
 
-    Both tables have archive, offset, record_id and content (text or bytes; null is empty). fault is
+    Both tables have archive, offset, record_id and content (text or bytes; null is empty), or its length
+    and digest instead. A record under another record_id is one missing and one added. fault is
     ``changed``, ``missing`` (not in the replica) or ``added``. Equal replicas, or two empty ones,
     give no rows; exactly repeated records count once; other columns are ignored. A null archive, offset or record_id
     equals a null one. A record with neither offset nor record_id is known by its content alone, so a

@@ -357,7 +357,7 @@ def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """
     kept = (similar_documents(documents, width, percent).where("doc_id is null or doc_id = component_id")
             .select(F.col("doc_id").alias("kept_id")).distinct())
-    return documents.join(kept, documents["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,12 +79,12 @@ def mix_sources(documents: DataFrame, share: float = 1.5, weights: tuple[float,
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: every document as often as ``mix_sources`` takes it, with all its columns."""
+    """The mix itself: every document as often as ``mix_sources`` takes it, with all its columns. Rows of one doc_id enter alike, as often as the one taken most."""
     copies = (mix_sources(documents, **options).groupBy("doc_id").agg(F.max("copies").alias("copies"))
               .where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.col("copies").cast("int").alias("mixed_copies")))
     drawn = documents.join(copies, documents["doc_id"].eqNullSafe(copies["mixed_id"]))
     return drawn.select(*[documents[c] for c in documents.columns],
-                        F.explode(F.sequence(F.lit(1), "mixed_copies")).alias("mix_copy"))
+                        F.explode(F.sequence(F.lit(1), copies["mixed_copies"])).alias("mix_copy"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

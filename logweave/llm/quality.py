@@ -10,11 +10,12 @@ words being one feature, so that repetition shows whichever word is repeated.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.wordscan import scan_words, text_bytes
@@ -25,6 +26,11 @@ BUCKETS = 1 << 14
 TARGET_SAMPLE = 20_000
 #: Log ratio per feature below which a text does not look like the target.
 UNLIKE = -0.5
+#: The share of all documents that a sample takes.
+SHARE = 0.8
+#: The k-th largest key is looked for in so many steps at a time, until few keys are left.
+BINS = 1000
+FEW = 10_000
 _REPEAT = 0
 _FOLD = np.arange(256, dtype=np.uint32)
 _FOLD[48:58] = 48
@@ -64,7 +70,7 @@ def fit_importance(documents: DataFrame, good: DataFrame) -> np.ndarray:
     used and broadcast; the raw model counts every document.
     """
     picked = good.select(F.col("doc_id").alias("good_id")).where("good_id is not null").distinct().orderBy(F.xxhash64("good_id"), "good_id").limit(TARGET_SAMPLE)
-    marked = documents.join(F.broadcast(picked), documents["doc_id"] == F.col("good_id"), "left").select("text", F.col("good_id").isNotNull().alias("good"))
+    marked = documents.join(F.broadcast(picked), documents["doc_id"] == picked["good_id"], "left").select(documents["text"], picked["good_id"].isNotNull().alias("good"))
     rows = (marked.mapInArrow(_sum_features, "bucket int, raw long, target long")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect())
     counts = np.zeros((2, BUCKETS))
@@ -89,37 +95,57 @@ def importance_of(text: Column, ratios: np.ndarray) -> Column:
     return score(text)
 
 
-def resample(documents: DataFrame, good: DataFrame, unlike: float = UNLIKE, seed: int = 5) -> DataFrame:
-    """Importance and selection of every document: doc_id, log_weight, sampling_key, selected.
+def largest(keys: DataFrame, k: int) -> float | None:
+    """The k-th largest number in the column ``key``; None if there are fewer.
 
-    k is the number of texts whose log ratio per feature is at least ``unlike``; the k largest
-    sampling keys are selected. The key adds Gumbel noise, drawn from the doc_id and ``seed``, to
-    the log weight per feature times 100, so that long texts do not win by length. Empty and null
-    texts are never selected; repeated rows get equal keys and are selected together.
+    Each round counts the numbers in BINS equal steps and goes on within the step that holds it.
+    """
+    while True:
+        ends = keys.agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("key").alias("n")).first()
+        if not 1 <= k <= ends["n"]:
+            return None
+        if ends["low"] == ends["high"]:
+            return ends["low"]
+        if ends["n"] <= FEW:
+            return keys.where("key is not null").orderBy(F.desc("key")).offset(k - 1).first()["key"]
+        step = F.least(F.floor((F.col("key") - ends["low"]) / (ends["high"] - ends["low"]) * BINS), F.lit(BINS - 1))
+        for row in keys.where("key is not null").groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+            if k <= row["count"]:
+                keys = keys.where(step == row["step"])
+                break
+            k -= row["count"]
+
+
+def gumbel_top_k(weighted: DataFrame, k: int, seed: int) -> DataFrame:
+    """``weighted`` (doc_id, log_weight and more) with sampling_key and selected: k rows drawn without replacement, each draw in proportion to the weights.
+
+    The keys are the log weights plus Gumbel noise drawn from doc_id and ``seed``; the k largest are
+    selected. Rows without a weight never are. Repeated rows have equal keys and are selected together.
     """
-    weight = importance_of(F.col("text"), fit_importance(documents, good))
-    scored = documents.select("doc_id", weight.alias("w")).select("doc_id", "w.*")
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
-    mean = F.col("log_weight") / F.greatest("n_features", F.lit(1))
-    keyed = materialize(scored.withColumn("mean", mean).withColumn("sampling_key", F.when(F.col("n_features") > 0, 100 * F.col("mean") - F.log(-F.log(uniform)))), "importance")
-    wanted = keyed.where((F.col("n_features") > 0) & (F.col("mean") >= unlike)).count()
-    # The k-th largest key: first its step in a histogram, then its place within that step.
-    steps = keyed.where("sampling_key is not null").groupBy(F.floor(F.col("sampling_key") * 100).alias("step")).count()
-    above = F.sum("count").over(Window.orderBy(F.desc("step"))) - F.col("count")
-    edge = steps.withColumn("above", above).where((F.col("above") < wanted) & (F.col("above") + F.col("count") >= wanted)).first()
-    if edge is None:
-        chosen = F.lit(False)
-    else:
-        inside = keyed.where(F.floor(F.col("sampling_key") * 100) == edge["step"]).select("sampling_key")
-        last = inside.orderBy(F.desc("sampling_key")).offset(wanted - edge["above"] - 1).first()["sampling_key"]
-        chosen = F.coalesce(F.col("sampling_key") >= last, F.lit(False))
-    return keyed.select("doc_id", "log_weight", "sampling_key", chosen.alias("selected"))
-
-
-def keep_selected(documents: DataFrame, good: DataFrame) -> DataFrame:
-    """The documents that resampling selects."""
-    kept = resample(documents, good).where("selected").select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(F.col("kept_id")), "left_semi")
+    keyed = weighted.withColumn("sampling_key", F.col("log_weight") - F.log(-F.log(uniform)))
+    last = largest(keyed.select(F.col("sampling_key").alias("key")), k)
+    # Fewer than k rows have a weight: all of them.
+    chosen = F.col("sampling_key").isNotNull() if last is None and k > 0 else F.col("sampling_key") >= last if last is not None else F.lit(False)
+    return keyed.withColumn("selected", F.coalesce(chosen, F.lit(False)))
+
+
+def resample(documents: DataFrame, good: DataFrame, share: float = SHARE, seed: int = 5) -> DataFrame:
+    """A sample of ``share`` of the documents that resembles the good ones: doc_id, log_weight, sampling_key, selected.
+
+    log_weight is the log of how much likelier the target model makes the whole text than the raw one.
+    Empty and null texts have none and are never selected; an empty table gives no rows.
+    """
+    weight = importance_of(F.col("text"), fit_importance(documents, good))
+    scored = documents.select("doc_id", weight.alias("w")).select("doc_id", F.when(F.col("w.n_features") > 0, F.col("w.log_weight")).alias("log_weight"))
+    weighted = materialize(scored, "importance")
+    return gumbel_top_k(weighted, math.ceil(share * weighted.where("log_weight is not null").count()), seed)
+
+
+def keep_like_target(documents: DataFrame, good: DataFrame, unlike: float = UNLIKE) -> DataFrame:
+    """The documents whose log ratio per feature is at least ``unlike``: a filter by the same models, without sampling. Empty and null texts go."""
+    w = importance_of(F.col("text"), fit_importance(documents, good))
+    return documents.where((w["n_features"] > 0) & (w["log_weight"] >= unlike * w["n_features"]))
 
 
 def good_labels(labels: DataFrame) -> DataFrame:

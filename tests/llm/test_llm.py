@@ -97,12 +97,40 @@ def test_languages_on_held_out_documents(spark):
     assert langid.identify_languages(docs(spark, ["no labels"]), F.lit(False)).first()["lang_pred"] == "und"
 
 
-def test_resampling_keeps_clean_and_drops_junk(spark):
+def test_sampling_follows_the_weights(spark):
+    # Of 3,000 documents a third weighs 1, a third 2 and a third 4; a few have no weight.
+    rows = [(i, float(np.log([1, 2, 4][i % 3]))) for i in range(3000)] + [(5000, None), (5001, None)]
+    table = spark.createDataFrame(rows, "doc_id long, log_weight double").persist()
+    drawn = [{r["doc_id"] for r in quality.gumbel_top_k(table, 300, seed).where("selected").collect()} for seed in range(6)]
+    assert all(len(d) == 300 for d in drawn) and len(drawn[0] & drawn[1]) < 100
+    counts = [sum(i % 3 == w for d in drawn for i in d) for w in range(3)]
+    # The first draws are in proportion 1 : 2 : 4; later ones a little less, since heavy ones run out.
+    assert 1.5 < counts[1] / counts[0] < 2.5 and 1.5 < counts[2] / counts[1] < 2.3
+    assert quality.gumbel_top_k(table, 4000, 1).where("selected").count() == 3000
+    assert quality.gumbel_top_k(table, 0, 1).where("selected").isEmpty()
+
+
+def test_largest_equals_sorting(spark, monkeypatch):
+    monkeypatch.setattr(quality, "FEW", 5)
+    rng = random.Random(9)
+    keys = [rng.choice([rng.gauss(0, 1), rng.gauss(0, 1) * 1e6, 3.0]) for _ in range(500)]
+    table = spark.createDataFrame([(k,) for k in [*keys, None]], "key double").persist()
+    for k in (1, 2, 100, 250, 499, 500):
+        assert quality.largest(table, k) == sorted(keys, reverse=True)[k - 1]
+    assert quality.largest(table, 501) is None and quality.largest(table, 0) is None
+
+
+def test_resampling_and_filter_keep_clean_and_drop_junk(spark):
     rng = random.Random(1)
-    texts = [sentence(rng, 60) for _ in range(80)] + ["%% ## $$ " * 40, "word " * 200, None, ""]
-    got = {r["doc_id"]: r["selected"] for r in quality.resample(docs(spark, texts), spark.range(40).withColumnRenamed("id", "doc_id")).collect()}
-    assert all(got[i] for i in range(80)) and not any(got[i] for i in range(80, 84))
-    assert quality.resample(docs(spark, []), spark.range(0).withColumnRenamed("id", "doc_id")).count() == 0
+    texts = [sentence(rng, 60) for _ in range(80)] + ["%% ## $$ " * 40, "word " * 200, None, "", sentence(rng, 60_000)]
+    good = spark.range(40).withColumnRenamed("id", "doc_id")
+    table = docs(spark, texts)
+    got = {r["doc_id"]: r for r in quality.resample(table, good).collect()}
+    assert sum(r["selected"] for r in got.values()) == 67 and not any(got[i]["selected"] for i in range(80, 84))
+    assert got[82]["log_weight"] is got[83]["log_weight"] is None
+    clash = table.withColumn("good_id", F.lit(1)).withColumn("w", F.lit(1))
+    assert sorted(r["doc_id"] for r in quality.keep_like_target(clash, good).collect()) == [*range(80), 84]
+    assert quality.resample(docs(spark, []), good.limit(0)).count() == 0
 
 
 def test_benchmark_texts_are_found_whole_and_reordered(spark):
@@ -174,6 +202,21 @@ def test_fixity_audit_names_the_faulty_records(spark):
     assert fixity.audit(one, one).isEmpty()
 
 
+def test_fixity_audit_of_changed_ids_and_archived_pages(spark):
+    schema = "archive long, offset long, record_id long, content string"
+    rows = [(0, i * 10, i, "same") for i in range(6)]
+    # Made-up damage: record 1 became record 9, with and without a changed neighbour.
+    for other in ("same", "changed"):
+        damaged = [(0, 10, 9, "same") if r[2] == 1 else (*r[:3], other) if r[2] == 2 else r for r in rows]
+        got = {(r["record_id"], r["fault"]) for r in fixity.audit(spark.createDataFrame(rows * 2, schema), spark.createDataFrame(damaged, schema)).collect()}
+        assert got == {(1, "missing"), (9, "added")} | ({(2, "changed")} if other == "changed" else set())
+    pages = spark.createDataFrame([(0, "http://a", "<p>"), (1, None, None), (7, "http://b", "é"), (None, "x", "y")], "page_id long, url string, html string")
+    records = fixity.archived_pages(pages, fixity.warc_record(), per_archive=5).orderBy("record_id").collect()
+    sizes = [len(f"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: {u}\r\nContent-Length: {len(h.encode())}\r\n\r\n{h}\r\n\r\n".encode()) for u, h in (("http://a", "<p>"), ("", ""), ("http://b", "é"))]
+    assert [(r["archive"], r["offset"], r["length"]) for r in records] == [(0, 0, sizes[0]), (0, sizes[0], sizes[1]), (1, 0, sizes[2])]
+    assert fixity.audit(spark.createDataFrame([], schema), spark.createDataFrame([], schema)).isEmpty()
+
+
 def test_fixity_audit_of_records_without_archive_offset_or_id(spark):
     schema = "archive long, offset long, record_id long, content string"
     rows = [(None, 10, 1, "a"), (None, 10, 2, "b"), (3, None, 3, "c"), (3, None, 4, "d"), (3, 70, None, "e"), (3, 80, None, "f"), (None, None, None, "g"), (None, None, None, "h")]
