@@ -19,7 +19,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents unlike those labelled good."""
-    return quality.keep_selected(docs, quality.good_labels(spark.read.parquet(f"{folder}/labels.parquet")))
+    return quality.keep_like_target(docs, quality.good_labels(spark.read.parquet(f"{folder}/labels.parquet")))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
