@@ -267,3 +267,16 @@ def test_licences_of_other_versions_and_variants_stay_unknown(spark):
     texts = [*others, *same, *(sentence(rng, 40) for _ in range(60))]
     got = {r["doc_id"]: r["family"] for r in licences.licence_notices(docs(spark, texts)).collect()}
     assert [got.get(i, "unknown") for i in range(len(texts))] == ["unknown"] * len(others) + list(same.values()) + ["unknown"] * 60
+
+
+def test_licence_families_are_those_the_model_predicts(spark, monkeypatch):
+    rng = random.Random(10)
+    plain = [sentence(rng, 40) for _ in range(60)]
+    # Worded unlike any template, but with the words of one.
+    texts = ["This tool is under the terms of the MIT License, as is.", "Code: Apache License 2.0. Texts: CC BY 4.0.", "The license of my car has expired.", *plain]
+    named = lambda: sorted((r["doc_id"], r["family"]) for r in licences.licence_notices(docs(spark, texts)).collect() if r["family"] != "unknown")
+    assert named() == [(0, "MIT"), (1, "Apache-2.0"), (1, "CC-BY-4.0")]
+    # Without a possible family, templates alone name nothing.
+    monkeypatch.setattr(licences, "POSSIBLE", 1.1)
+    assert named() == []
+    assert licences.licence_notices(docs(spark, [])).isEmpty()
