@@ -27,7 +27,7 @@ TARGET_SAMPLE = 20_000
 #: Log ratio per feature below which a text does not look like the target.
 UNLIKE = -0.5
 #: The share of all documents that a sample takes.
-SHARE = 0.8
+SHARE = 0.85
 #: The k-th largest key is looked for in so many steps at a time, until few keys are left.
 BINS = 1000
 FEW = 10_000

@@ -126,7 +126,7 @@ def test_resampling_and_filter_keep_clean_and_drop_junk(spark):
     good = spark.range(40).withColumnRenamed("id", "doc_id")
     table = docs(spark, texts)
     got = {r["doc_id"]: r for r in quality.resample(table, good).collect()}
-    assert sum(r["selected"] for r in got.values()) == 67 and not any(got[i]["selected"] for i in range(80, 84))
+    assert sum(r["selected"] for r in got.values()) == 71 and not any(got[i]["selected"] for i in range(80, 84))
     assert got[82]["log_weight"] is got[83]["log_weight"] is None
     clash = table.withColumn("good_id", F.lit(1)).withColumn("w", F.lit(1))
     assert sorted(r["doc_id"] for r in quality.keep_like_target(clash, good).collect()) == [*range(80), 84]
