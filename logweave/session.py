@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -67,3 +68,11 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
+    """A few rows of the driver as a DataFrame with the DDL ``columns``, planned as local data: quicker to write than parallelized rows."""
+    if not rows:
+        return spark.createDataFrame([], columns)
+    names = [c.split()[0] for c in columns.split(",")]
+    return spark.createDataFrame(pa.table({n: list(values) for n, values in zip(names, zip(*rows))}), columns)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators import features as FE
+from logweave.session import small_table
 
 
 class ModelDrift:
@@ -38,7 +39,7 @@ class ModelDrift:
             far = [sum(((F.col(c) - F.lit(v)) ** 2 for c, v in zip(columns, place)), F.lit(0.0)) for place, _ in centres]
             joined = clients.groupBy(F.when(far[1] < far[0], 1).otherwise(0).alias("cluster")).agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in columns])
             sums = {r["cluster"]: r for r in joined.collect()}
-            job.write_batch(job.spark.createDataFrame([self._moved(batch_id, i, *centres[i], sums) for i in (0, 1)], self.tables["centres"]), "centres")
+            job.write_batch(small_table(job.spark, [self._moved(batch_id, i, *centres[i], sums) for i in (0, 1)], self.tables["centres"]), "centres")
         clients.unpersist()
 
     @staticmethod
