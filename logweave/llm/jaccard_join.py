@@ -167,36 +167,27 @@ def _index_rows(bands: SizeBands, width: int):
 
 
 def _shared_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of one shuffle partition, the marks of two or more sets, each row with the group's pivot.
+    """Of rows (id, value) in order of their marks, those of marks with two or more sets, each with the mark's first set as its pivot.
 
-    The pivot is the first of the group in one of four orders, which the mark picks: a set whose
-    segments match is compared with several sets, not with all.
+    Only the last row and its pivot are kept from one batch to the next, so a mark may have any number of sets.
     """
-    columns = [(b.column("id").to_numpy(), b.column("value").to_numpy()) for b in batches]
-    if not columns:
-        return
-    marks, sets = (np.concatenate(c) for c in zip(*columns))
-    columns.clear()
-    order = np.argsort(marks, kind="stable")
-    marks, sets = marks[order], sets[order]
-    again = np.concatenate([[False], marks[1:] == marks[:-1]])
-    keep = again | np.append(again[1:], False)
-    marks, sets = marks[keep], sets[keep]
-    order = np.lexsort((sets, marks))
-    marks, sets = marks[order], sets[order]
-    first = np.ones(len(marks), bool)
-    first[1:] = (marks[1:] != marks[:-1]) | (sets[1:] != sets[:-1])
-    marks, sets = marks[first], sets[first]
-    begins = np.flatnonzero(np.concatenate([[True], marks[1:] != marks[:-1]])) if len(marks) else np.zeros(0, np.int64)
-    lengths = np.diff(np.append(begins, len(marks)))
-    place = mix(sets.view(np.uint64) + (marks.view(np.uint64) & np.uint64(3)) * _BAND)
-    lowest = np.repeat(np.minimum.reduceat(place, begins), lengths) if len(marks) else place
-    pivots = np.repeat(sets[place == lowest], lengths) if len(marks) else sets
-    shared = np.repeat(lengths > 1, lengths)
-    marks, sets, pivots = marks[shared], sets[shared], pivots[shared]
-    for at in range(0, len(marks), 1 << 18):
-        cut = slice(at, at + (1 << 18))
-        yield pa.RecordBatch.from_pydict({"mark": marks[cut], "member": sets[cut], "pivot": pivots[cut]})
+    mark = last = pivot = np.int64(0)
+    begun = alone = False  # alone: the last row is a pivot that is written only if another set follows
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        marks, sets = np.append(mark, batch.column("id").to_numpy()), np.append(last, batch.column("value").to_numpy())
+        first = np.append(False, marks[1:] != marks[:-1])
+        first[1] |= not begun
+        different = first | np.append(True, sets[1:] != sets[:-1])
+        marks, sets, first = marks[different], sets[different], first[different]
+        pivots = np.append(pivot, sets[first])[np.cumsum(first)]
+        followed = np.append(~first[1:], False)
+        write = np.where(first, followed, True)
+        write[0] = alone and followed[0]
+        alone = bool(first[-1]) if len(first) > 1 else alone
+        begun, mark, last, pivot = True, marks[-1], sets[-1], pivots[-1]
+        yield pa.RecordBatch.from_pydict({"mark": marks[write], "member": sets[write], "pivot": pivots[write]})
 
 
 def _may_link(percent: int):
@@ -330,8 +321,10 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
     sets = indexed.where("kind = 0").select(F.col("id").alias("doc_id"), F.col("value").alias("vertex"), F.col("size").alias("n_shingles"))
     vertices = materialize(indexed.where("kind = 0 and size > 0").groupBy(F.col("value").alias("vertex"))
                            .agg(F.min("id").alias("doc_id"), F.max("size").alias("n_shingles"), F.max("sketch").alias("sketch")), "distinct-sets")
-    shared = materialize(indexed.where("kind = 1").select("id", "value").repartition("id")
-                         .mapInArrow(_shared_marks, "mark long, member long, pivot long"), "shared-segments")
+    # The first of a group in one of four orders, which the mark picks, is its pivot: a set whose segments match is compared with several sets, not with all.
+    place = F.xxhash64("value", F.col("id").bitwiseAND(F.lit(3)))
+    in_order = indexed.where("kind = 1").select("id", "value").repartition("id").withColumn("place", place).sortWithinPartitions("id", "place", "value")
+    shared = materialize(in_order.select("id", "value").mapInArrow(_shared_marks, "mark long, member long, pivot long"), "shared-segments")
 
     pair = [F.least("member", "pivot").alias("a"), F.greatest("member", "pivot").alias("b")]
     links = _verified(shared.where("member <> pivot").select(*pair).distinct(), vertices, documents, percent, width)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm.wordscan import text_bytes
+from logweave.session import small_table
 
 SIZE = 4096
 SAMPLE = 400
@@ -102,15 +103,16 @@ def _cluster(rows: np.ndarray, number: int) -> np.ndarray:
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from text and lang of ``labelled``; rows without a language are left out.
 
-    Document frequencies count every row; k-means sees at most ``sample`` texts of a language. The
+    Document frequencies count every row; k-means sees at most ``sample`` different texts of a language,
+    so that a text with many copies weighs no more than another. An empty table gives a model without languages. The
     model is ``centroids`` * SIZE numbers per language, however many documents there are.
     """
     known = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("pick"))
-    totals = known.groupBy("lang").count()
+    totals = known.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("pick").alias("texts")).collect()
     found = {r["bucket"]: r["documents"] for r in known.select("text").mapInArrow(_document_frequencies, "bucket int, documents long")
              .groupBy("bucket").agg(F.sum("documents").alias("documents")).collect()}
     frequency = np.array([found.get(k, 0) for k in range(SIZE)], np.float32)
-    number = sum(r["count"] for r in totals.collect())
+    number = sum(r["rows"] for r in totals)
     idf = np.log((1 + number) / (1 + frequency)) + 0.05
 
     def cluster(key: tuple, table: pa.Table) -> pa.Table:
@@ -122,10 +124,12 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CE
         return pa.table({"lang": [key[0].as_py()] * len(centres), "centre": [c.astype("<f4").tobytes() for c in centres],
                          "accepts": [float(np.quantile(near, 0.02)) * REACH] * len(centres)})
 
-    # A hash within the language's share of its range: about ``sample`` texts, however many there are.
-    rates = totals.select(F.col("lang").alias("rate_lang"), (F.lit(1.2 * sample) / F.col("count")).alias("rate"))
-    picked = (known.join(rates, F.col("lang") == F.col("rate_lang"))
-              .where(F.pmod(F.col("pick"), F.lit(1_000_003)) / 1_000_003.0 < F.col("rate")).select("lang", "text", "pick"))
+    # A hash within the language's share of its range: about ``sample`` different texts, however many there are.
+    # The rates have one row per language, as the model has, so they are sent to the texts.
+    rates = small_table(labelled.sparkSession, [(r["lang"], 1.2 * sample / max(r["texts"], 1)) for r in totals], "rate_lang string, rate double")
+    picked = (known.join(F.broadcast(rates), F.col("lang") == F.col("rate_lang"))
+              .where(F.pmod(F.col("pick"), F.lit(1_000_003)) / 1_000_003.0 < F.col("rate"))
+              .select("lang", "text", "pick").dropDuplicates(["lang", "pick"]))
     centres = (picked.mapInArrow(_sample_rows, "lang string, pick long, counts binary")
                .groupBy("lang").applyInArrow(cluster, "lang string, centre binary, accepts double").orderBy("lang", "centre").collect())
     matrix = np.stack([np.frombuffer(r["centre"], "<f4") for r in centres]) if centres else np.zeros((0, SIZE), np.float32)
@@ -139,7 +143,8 @@ def _has_letter(text: str | None) -> bool:
 def language_of(text: Column, model: LanguageModel) -> Column:
     """Struct of lang_pred, score (the cosine, 0 to 1) and rejected (too far from every language).
 
-    A null text and one without letters are ``und`` with score 0, and rejected.
+    A null text and one without letters are ``und`` with score 0, and rejected; so is every text if the
+    model has no languages. Of equally near centroids, the first language by code point counts.
     """
 
     @F.arrow_udf("lang_pred string, score double, rejected boolean")

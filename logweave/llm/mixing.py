@@ -3,7 +3,7 @@
 Every source gets a target number of words. Its documents stand in one order, each with the same
 expected number of copies (target words / source words). The running sum of expected copies, plus
 one random offset per source, crosses whole numbers; a document is emitted once per crossing.
-Documents stand by size, so that the words taken stay within about one large document of the target.
+Documents stand by size band (2% wide), then by a hash of the id, so that the words taken stay close to the target.
 
 The running sum never puts a source into one task: documents are ranked inside blocks of
 (source, size band, salt), and only the blocks' counts are summed along a source.
@@ -17,21 +17,22 @@ from pyspark.sql import functions as F
 from logweave.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-BANDS_PER_OCTAVE = 8
-BLOCK_ROWS = 1_000_000
+BANDS_PER_OCTAVE = 32
+#: Blocks of one source and size band, by a hash of the id.
+SALTS = 256
 KEY = ["no_source", "source"]
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1),
                    most: float = 2.0) -> DataFrame:
-    """One row per source: its words, documents and target words.
+    """One row per source: its words and target words.
 
     ``sizes`` has no_source, source and size. Sources, by code point with null last, take the
     weights in turn. All targets together are ``share`` times all words; a target stops at
     ``most`` times its source's words, and what is over goes to the other sources by weight.
     The table has one row per source, so the windows over it are small.
     """
-    by_source = sizes.groupBy(*KEY).agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    by_source = sizes.groupBy(*KEY).agg(F.sum("size").alias("source_size"))
     ranked = by_source.withColumn("turn", F.row_number().over(Window.orderBy(*KEY)) - 1)
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("turn") % len(weights) + 1).cast("int"))
     level = (ranked.withColumn("weight", weight)
@@ -46,7 +47,7 @@ def source_targets(sizes: DataFrame, share: float = 1.5, weights: tuple[float, .
     rest = F.col("wanted") - F.sum(F.when(F.col("is_full"), F.col("cap")).otherwise(0.0)).over(everything)
     open_weights = F.sum(F.when(F.col("is_full"), 0.0).otherwise(F.col("weight"))).over(everything)
     target = F.when(F.col("is_full"), F.col("cap")).otherwise(F.least(F.col("cap"), rest / open_weights * F.col("weight")))
-    return filled.withColumn("target", target).select(*KEY, "source_size", "documents", "target")
+    return filled.withColumn("target", target).select(*KEY, "source_size", "target")
 
 
 def mix_sources(documents: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1), most: float = 2.0,
@@ -61,10 +62,9 @@ def mix_sources(documents: DataFrame, share: float = 1.5, weights: tuple[float,
         "doc_id", F.col("source").isNull().alias("no_source"), F.coalesce("source", F.lit("")).alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
     targets = materialize(source_targets(sizes, share, weights, most), "mix-targets")
-    salts = F.ceil(F.col("documents") / BLOCK_ROWS)
     placed = (sizes.join(targets, KEY)
               .withColumn("band", F.floor(F.log2(F.col("size") + 1) * BANDS_PER_OCTAVE).cast("int"))
-              .withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts)))
+              .withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))))
     block = [*KEY, "band", "salt"]
     before = Window.partitionBy(*KEY).orderBy("band", "salt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy(*block).count()

@@ -30,9 +30,15 @@ from logweave.llm.wordscan import text_bytes
 CHUNK = 64
 SLICE = 1 << 19
 MOST_STATES = 350_000
+#: Pairs of tokens whose fit a worker remembers, about 0.1 GB.
+MOST_PAIRS = 500_000
 LONG_PIECE = 512
 NO_MERGE = 1 << 40
 
+#: Options of a tokenizer file that change its tokens and aren't compiled.
+MODEL_OPTIONS = ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges"]
+TOKEN_OPTIONS = ["single_word", "lstrip", "rstrip"]
+
 LETTER, NUMBER, SIGN, SPACE_THEN_TEXT, BLANK_THEN_TEXT, BLANK, SHORT_CONTRACTION, LONG_CONTRACTION = range(8)
 FRESH, IN_LETTERS, IN_NUMBERS, IN_SIGNS, IN_BLANKS, AFTER_SPACE, ONE_LEFT, TWO_LEFT = range(8)
 
@@ -210,6 +216,8 @@ class Merger:
         """Token counts of the pieces of data, read side by side, the longest first."""
         if len(self.states) > MOST_STATES:
             self.clear()
+        if len(self.fits) > MOST_PAIRS:
+            self.fits.clear()
         columns = self._columns(data)
         width = self.table.shape[1]
         order = np.argsort(-lengths, kind="stable")
@@ -243,8 +251,12 @@ class TokenCounter:
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        if spec["model"]["type"] != "BPE" or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["normalizer"]:
+        splitter = spec["pre_tokenizer"] or {}
+        if spec["model"]["type"] != "BPE" or splitter.get("type") != "ByteLevel" or spec["normalizer"]:
             raise ValueError("only byte-level BPE tokenizers without a normalizer can be compiled")
+        chosen = [o for o in MODEL_OPTIONS if spec["model"].get(o)] + [o for t in spec["added_tokens"] for o in TOKEN_OPTIONS if t.get(o)]
+        if splitter.get("add_prefix_space", True) or not splitter.get("use_regex", True) or chosen:
+            raise ValueError(f"tokenizer options that can't be compiled: {chosen or splitter}")
         letters = _byte_letters()
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.merger = Merger([tuple(bytes(letters[c] for c in part) for part in pair) for pair in pairs])

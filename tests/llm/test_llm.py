@@ -58,6 +58,25 @@ def test_similar_documents_equal_brute_force(spark, width, percent):
     assert jaccard_join.similar_documents(docs(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("rows_a_batch", [1, 3, 1000])
+def test_shared_marks_over_batch_borders(rows_a_batch):
+    rng = random.Random(rows_a_batch)
+    rows = sorted((rng.choice([0, 1, 1, 1, rng.randrange(60)]), rng.randrange(9)) for _ in range(300))  # mark 1 is frequent
+    batches = [pa.RecordBatch.from_pydict({"id": [m for m, _ in part], "value": [s for _, s in part]})
+               for k in range(0, len(rows), rows_a_batch) if (part := rows[k : k + rows_a_batch])]
+    groups = {}
+    for mark, member in rows:
+        groups.setdefault(mark, set()).add(member)
+    got = [tuple(r.values()) for b in jaccard_join._shared_marks(iter(batches)) for r in b.to_pylist()]
+    assert sorted(got) == sorted((m, s, min(g)) for m, g in groups.items() if len(g) > 1 for s in g)
+
+
+def test_repeated_rows_link_and_count_alike(spark):
+    table = docs(spark, ["a b c d e f g", "x"]).union(docs(spark, ["a b c d e f g"]))
+    assert sorted(map(tuple, jaccard_join.similar_documents(table).collect())) == [(0, 3, 0), (0, 3, 0), (1, 1, 1)]
+    assert sorted(r["copies"] for r in mixing.mix_sources(table, share=2.0).collect()) == [2, 2, 2]
+
+
 def test_components_of_stars_and_chains(spark):
     star = [(0, i) for i in range(1, 300)]
     chain = [(i, i + 1) for i in range(1000, 1200)]
@@ -88,6 +107,29 @@ def test_token_counts_equal_the_tokenizer(spark):
         assert (got[i]["n_tokens"], got[i]["n_bytes"], got[i]["over_limit"]) == (n, len((text or "").encode()), n > 20)
 
 
+def test_token_counts_with_a_small_memory(monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    rng = random.Random(1)
+    texts = [pa.array([sentence(rng, 40)]) for _ in range(30)]
+    counter = token_counts.TokenCounter(definition)
+    whole = [counter.count(t)[0] for t in texts]
+    monkeypatch.setattr(token_counts, "MOST_STATES", 50)
+    monkeypatch.setattr(token_counts, "MOST_PAIRS", 50)
+    assert [counter.count(t)[0] for t in texts] == whole
+    with pytest.raises(ValueError):
+        token_counts.TokenCounter(definition.replace('"add_prefix_space":false', '"add_prefix_space":true').replace('"add_prefix_space": false', '"add_prefix_space": true'))
+
+
+def test_copies_of_a_text_weigh_as_one(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, 30) for _ in range(40)]
+    model = langid.fit_languages(docs(spark, texts + texts[:1] * 500, "en"), sample=100, centroids=1)
+    near = langid.weighted(langid.trigram_counts(pa.array(texts)), model.idf) @ model.centroids[0]
+    # If copies filled the sample, the centroid would be the copied text itself, with a cosine near 1.
+    assert near[0] < 2 * np.median(near)
+
+
 def test_languages_on_held_out_documents(spark):
     rows = langid.document_languages(spark, sf_dir("0.01")).join(spark.read.parquet(f"{sf_dir('0.01')}/documents.parquet"), "doc_id")
     right = rows.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
