@@ -196,3 +196,31 @@ def families(edges: DataFrame) -> DataFrame:
     grouped = materialize(grouped, "kin-components")
     sizes = grouped.groupBy("component").agg(F.min("person").alias("family"), F.count(F.lit(1)).alias("members"))
     return grouped.join(sizes, "component").select("person", "family", "members")
+
+
+def related_parents(edges: DataFrame) -> DataFrame:
+    """Couples with common ancestors: parent_a, parent_b, children, distance, ancestors and nearest.
+
+    A couple is two names that are both parents of one child. Everyone is their own ancestor at distance 0,
+    so a parent can be the other one's ancestor. distance is the fewest steps from both up to one common
+    ancestor, ancestors the number of those at that distance, and nearest the smallest of them. Null and
+    empty names are left out; cycles are followed once.
+    """
+    known = materialize(edges.where("child <> '' and parent <> ''").select("child", "parent").distinct(), "kin-records")
+    other = known.select("child", F.col("parent").alias("parent_b"))
+    couples = (known.withColumnRenamed("parent", "parent_a").join(other, "child").where("parent_a < parent_b")
+               .groupBy("parent_a", "parent_b").agg(F.count(F.lit(1)).alias("children")))
+    couples = materialize(couples, "kin-couples")
+
+    parents = couples.select(F.explode(F.array("parent_a", "parent_b")).alias("descendant")).distinct()
+    above = ancestor_closure(known).where("descendant <> ancestor").join(parents, "descendant", "left_semi")
+    themselves = parents.select("descendant", F.col("descendant").alias("ancestor"), F.lit(0).cast("bigint").alias("depth"))
+    lineage = materialize(above.unionByName(themselves), "kin-lineages")
+
+    of_a = lineage.select(F.col("descendant").alias("parent_a"), "ancestor", F.col("depth").alias("up_a"))
+    of_b = lineage.select(F.col("descendant").alias("parent_b"), "ancestor", F.col("depth").alias("up_b"))
+    shared = couples.join(of_a, "parent_a").join(of_b, ["parent_b", "ancestor"])
+    by_distance = (shared.groupBy("parent_a", "parent_b", "children", (F.col("up_a") + F.col("up_b")).alias("distance"))
+                   .agg(F.count(F.lit(1)).alias("ancestors"), F.min("ancestor").alias("nearest")))
+    return (by_distance.groupBy("parent_a", "parent_b", "children").agg(F.min(F.struct("distance", "ancestors", "nearest")).alias("found"))
+            .select("parent_a", "parent_b", "children", "found.*"))

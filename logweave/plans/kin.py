@@ -89,3 +89,8 @@ def keyed_edges_scan(spark: SparkSession, data_dir: str, database: str = DEFAULT
 def kin_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's family: all people linked by any chain of parent and child records."""
     return K.families(kin_edges(spark, data_dir))
+
+
+def kin_related_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Couples with children who are related by blood, with their nearest common ancestor."""
+    return K.related_parents(kin_edges(spark, data_dir))

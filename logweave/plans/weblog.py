@@ -16,7 +16,7 @@ from logweave.operators import accesslog as A
 from logweave.operators import crawlers as C
 from logweave.operators import facts as FT
 from logweave.operators import features as FE
-from logweave.operators import redelivery, rollup, transitions
+from logweave.operators import archive, redelivery, rollup, transitions
 from logweave.operators.clustering import fit_two_means
 from logweave.session import materialize, scratch_dir, use_utc
 from logweave.sources.lines import read_table
@@ -56,6 +56,16 @@ def access_log_parse(spark: SparkSession, data_dir: str, database: str = DEFAULT
     return parsed
 
 
+def log_archive(spark: SparkSession, data_dir: str, path: str | None = None, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Rewrite the raw log as a clean archive by server and day, in the new folder ``path`` or one of this run.
+
+    Malformed lines go to the quarantine table; staging files and directives are left out."""
+    classified = A.classify_lines(A.drop_staging(log_lines(spark, data_dir))).where(F.col("kind") != A.KIND_DIRECTIVE)
+    parsed = materialize(classified.select(*A.REJECT_COLUMNS, "ts", "kind"), "archive-lines")
+    table_reload(A.rejects_of(parsed), "request_rejects", database)
+    return archive.write_archive(archive.archive_lines(parsed.where(F.col("kind") == A.KIND_REQUEST)), path or scratch_dir(spark, "log-archive"))
+
+
 def access_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed lines with their reason: 'blank', 'short' or 'bad_time'."""
     return A.parse_rejects(log_lines(spark, data_dir))

@@ -245,3 +245,7 @@ PAGE_RESPONSE_TIMES_SQL = f"""WITH {_REQUESTS},
 SELECT url, count(*) AS requests, CAST(sum(ms) AS BIGINT) AS total_ms, quantile_disc(ms, 0.5) AS median_ms, quantile_disc(ms, 0.95) AS p95_ms FROM timed GROUP BY url"""
 
 REQUEST_PREFIX_SCAN_SQL = f"""SELECT * FROM ({LOG_FACT_MERGE_SQL}) WHERE ip = '198.51.100.23'"""
+
+LOG_ARCHIVE_SQL = f"""WITH {_REQUESTS},
+  held AS (SELECT DISTINCT split_part(file_name, '/', 1) AS host, CAST(ts AS DATE) AS day, ts, line FROM parsed WHERE len(f) >= 12 AND ts IS NOT NULL)
+SELECT host, day, row_number() OVER (PARTITION BY host, day ORDER BY ts, line) AS pos, line FROM held"""

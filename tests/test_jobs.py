@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 from collections import Counter, deque
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import kinship as K
+from logweave.operators.archive import archive_lines, write_archive
 from logweave.plans import corpus, kin, weblog
 from logweave.sources.exports import delimited_export, sorted_counts_export, stamped_counts_export
 from tests.conftest import sf_dir
@@ -83,6 +85,51 @@ def test_closure_on_kin_lines(spark):
     assert got == _closure(edges)
 
 
+def _related(edges):
+    """Every couple, then every pair of their ancestors, one by one."""
+    edges = {(c, p) for c, p in edges if c and p}
+    above = {}
+    for (start, ancestor), depth in _closure(edges).items():
+        above.setdefault(start, {})[ancestor] = depth
+    children = Counter((a, b) for c, a in edges for d, b in edges if c == d and a < b)
+    out = set()
+    for (a, b), n in children.items():
+        up_a, up_b = above.get(a, {}) | {a: 0}, above.get(b, {}) | {b: 0}
+        shared = {x: up_a[x] + up_b[x] for x in up_a.keys() & up_b.keys()}
+        if shared:
+            nearest = sorted(x for x, far in shared.items() if far == min(shared.values()))
+            out.add((a, b, n, min(shared.values()), len(nearest), nearest[0]))
+    return out
+
+
+def test_related_parents_match_brute_force(spark):
+    rng = random.Random(5)
+    nodes = [f"n{i}" for i in range(40)]
+    edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(55)]
+    edges += [("kid", "mum"), ("kid", "dad"), ("mum", "gran"), ("dad", "gran"), ("kid2", "mum"), ("kid2", "gran"), ("self", "self"), ("self", "mum"), ("kid", "mum")]
+    odd = [("kid", None), (None, "dad"), ("", "dad"), ("kid", "")]
+    got = [tuple(r) for r in K.related_parents(spark.createDataFrame(edges + odd, "child string, parent string")).collect()]
+    assert len(got) == len(set(got)) and set(got) == _related(edges)
+    assert {("dad", "mum", 1, 2, 1, "gran"), ("gran", "mum", 1, 1, 1, "gran")} <= set(got)
+    assert K.related_parents(spark.createDataFrame([], "child string, parent string")).isEmpty()
+
+
+def test_related_parents_on_kin_lines(spark):
+    d = sf_dir("0.001")
+    edges = [tuple(r) for r in kin.kin_edges(spark, d).collect()]
+    assert {tuple(r) for r in kin.kin_related_parents(spark, d).collect()} == _related(edges)
+
+
+def test_archive_of_redelivered_and_late_lines(spark, scratch_dir):
+    at = lambda text: dt.datetime.fromisoformat(text)
+    first = [("web/a.log", at("2024-01-01 23:59:59"), "x"), ("web/a.log", at("2024-01-01 00:00:01"), "z"), ("web/a.log", at("2024-01-01 00:00:01"), "B"),
+             ("web/late.log", at("2024-01-01 12:00:00"), "late"), ("web/late.log", at("2024-01-02 00:00:00"), "next"), ("/rooted.log", at("2024-01-01 00:00:00"), "x")]
+    want = [("", dt.date(2024, 1, 1), 1, "x"), *[("web", dt.date(2024, 1, 1), i + 1, t) for i, t in enumerate(["B", "z", "late", "x"])], ("web", dt.date(2024, 1, 2), 1, "next")]
+    for n, rows in enumerate([first, first + [("web/again.log", t, line) for name, t, line in first if name.startswith("web")]]):
+        lines = archive_lines(spark.createDataFrame(rows, "file_name string, ts timestamp, line string"))
+        assert sorted(map(tuple, write_archive(lines, f"{scratch_dir}/archive-{n}").collect())) == want
+
+
 def test_sketch_estimates_within_bounds(spark):
     d = sf_dir("0.01")
     exact = {r["ip"]: r["page_count"] for r in weblog.pages_per_client(spark, d).collect()}

@@ -11,6 +11,7 @@ LOG = ["weblog_lines"]
 CASES = [
     (weblog.access_log_parse, weblog_sql.ACCESS_LOG_REQUESTS_SQL, LOG),
     (weblog.access_log_rejects, weblog_sql.ACCESS_LOG_REJECTS_SQL, LOG),
+    (weblog.log_archive, weblog_sql.LOG_ARCHIVE_SQL, LOG),
     (weblog.log_directives, weblog_sql.LOG_DIRECTIVES_SQL, LOG),
     (weblog.log_file_audit, weblog_sql.LOG_FILE_AUDIT_SQL, LOG),
     (weblog.page_resource_split, weblog_sql.PAGE_RESOURCE_SPLIT_SQL, LOG),
