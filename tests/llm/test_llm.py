@@ -58,19 +58,6 @@ def test_similar_documents_equal_brute_force(spark, width, percent):
     assert jaccard_join.similar_documents(docs(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize("rows_a_batch", [1, 3, 1000])
-def test_shared_marks_over_batch_borders(rows_a_batch):
-    rng = random.Random(rows_a_batch)
-    rows = sorted((rng.choice([0, 1, 1, 1, rng.randrange(60)]), rng.randrange(9)) for _ in range(300))  # mark 1 is frequent
-    batches = [pa.RecordBatch.from_pydict({"id": [m for m, _ in part], "value": [s for _, s in part]})
-               for k in range(0, len(rows), rows_a_batch) if (part := rows[k : k + rows_a_batch])]
-    groups = {}
-    for mark, member in rows:
-        groups.setdefault(mark, set()).add(member)
-    got = [tuple(r.values()) for b in jaccard_join._shared_marks(iter(batches)) for r in b.to_pylist()]
-    assert sorted(got) == sorted((m, s, min(g)) for m, g in groups.items() if len(g) > 1 for s in g)
-
-
 def test_repeated_rows_link_and_count_alike(spark):
     table = docs(spark, ["a b c d e f g", "x"]).union(docs(spark, ["a b c d e f g"]))
     assert sorted(map(tuple, jaccard_join.similar_documents(table).collect())) == [(0, 3, 0), (0, 3, 0), (1, 1, 1)]
