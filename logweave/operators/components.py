@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweave.session import materialize
+from logweave.session import build_table, materialize
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,8 +16,12 @@ def components(links: DataFrame) -> DataFrame:
     Every round merges each vertex into the neighbour with the most links, if that has more than
     itself, then keeps only links between different merged vertices. The numbers of links are
     multiplied by a random factor between 1 and 2, so a few rounds suffice for stars and long chains
-    alike. Each round is written to the shared checkpoint folder. No neighbourhood is collected.
+    alike. Each round is written to the shared checkpoint folder until the result is. No neighbourhood is collected.
     """
+    return build_table(links.sparkSession, "components", lambda: _merged_in_rounds(links))
+
+
+def _merged_in_rounds(links: DataFrame) -> DataFrame:
     steps: list[DataFrame] = []
     while not links.isEmpty():
         numbers = links.select(F.explode(F.array("a", "b")).alias("near")).groupBy("near").count()
@@ -38,4 +42,4 @@ def components(links: DataFrame) -> DataFrame:
 
     if not steps:
         return links.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
-    return materialize(reduce(follow, steps), "components")
+    return reduce(follow, steps)

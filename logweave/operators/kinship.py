@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.text import composite_key
 from logweave.operators.components import components
-from logweave.session import checkpoint_root, materialize, scratch_dir
+from logweave.session import build_table, checkpoint_root, materialize, note_scratch_table, scratch_dir
 from logweave.sources.tables import ensure_database
 from logweave.sources.lines import delimited_columns
 
@@ -147,6 +147,7 @@ def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFram
     run = scratch_dir(spark, "ancestor_closure")
     ensure_database(spark, WORK_DATABASE, f"{checkpoint_root(spark)}/logweave/{WORK_DATABASE}")
     table = f"`{WORK_DATABASE}`.`closure_{run.rsplit('/', 1)[-1]}`"
+    note_scratch_table(table)
     e = (
         edges.where(F.col("child").isNotNull() & F.col("parent").isNotNull())
         .select(F.col("child").alias("_c"), F.col("parent").alias("_p"))
@@ -206,6 +207,10 @@ def related_parents(edges: DataFrame) -> DataFrame:
     ancestor, ancestors the number of those at that distance, and nearest the smallest of them. Null and
     empty names are left out; cycles are followed once.
     """
+    return build_table(edges.sparkSession, "related-parents", lambda: _related_parents(edges))
+
+
+def _related_parents(edges: DataFrame) -> DataFrame:
     known = materialize(edges.where("child <> '' and parent <> ''").select("child", "parent").distinct(), "kin-records")
     other = known.select("child", F.col("parent").alias("parent_b"))
     couples = (known.withColumnRenamed("parent", "parent_a").join(other, "child").where("parent_a < parent_b")

@@ -8,12 +8,17 @@ shown. Lineage is cut by writing Parquet tables in the shared folder named by
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+#: Folders and catalog tables that the running ``build_table`` made for its own use; None outside of one.
+_own_scratch: ContextVar[list[tuple[str, str]] | None] = ContextVar("own_scratch", default=None)
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC: request times are UTC and local time is a fixed offset."""
@@ -58,7 +63,20 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/logweave/{name}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/logweave/{name}/{uuid.uuid4().hex}"
+    _note_scratch("folder", path)
+    return path
+
+
+def _note_scratch(kind: str, name: str) -> None:
+    made = _own_scratch.get()
+    if made is not None:
+        made.append((kind, name))
+
+
+def note_scratch_table(table: str) -> None:
+    """Have the catalog table ``table``, just named by the caller, dropped together with its scratch folder."""
+    _note_scratch("table", table)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
@@ -70,6 +88,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def build_table(spark: SparkSession, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write the DataFrame that ``build`` returns as ``materialize`` does, then delete the scratch
+    folders and tables that ``build`` made on the way, also when it fails.
+
+    Only what this call made is deleted. DataFrames that ``build`` passes out by other ways than its
+    result can't be read afterwards. Calls may be nested and may run in several threads.
+    """
+    path = scratch_dir(spark, name)
+    made: list[tuple[str, str]] = []
+    token = _own_scratch.set(made)
+    try:
+        df = build()
+        df.write.parquet(path)
+    finally:
+        _own_scratch.reset(token)
+        for kind, scratch in made:
+            if kind == "table":
+                spark.sql(f"DROP TABLE IF EXISTS {scratch}")
+            else:
+                store, found = _file_system(spark, scratch)
+                store.delete(found, True)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     """A few rows of the driver as a DataFrame with the DDL ``columns``, planned as local data: quicker to write than parallelized rows."""
     if not rows:

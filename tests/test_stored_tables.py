@@ -15,6 +15,7 @@ from logweave.operators.redelivery import redelivered_files
 from logweave.operators.transitions import page_transitions
 from logweave.operators.two_hop_table import TwoHopTable
 from logweave.plans import corpus, kin, weblog
+from logweave.session import build_table, checkpoint_root, folder_names, materialize
 from logweave.sources.sorted_table import SortedTable
 from logweave.sources.tables import keyed_table_scan, table_reload
 from tests.conftest import sf_dir
@@ -107,3 +108,29 @@ def test_held_results_outlive_another_run(spark, job):
     want = sorted(map(str, held.collect()))
     job(spark, sf_dir("0.01"))
     assert sorted(map(str, held.collect())) == want
+
+
+def test_built_tables_leave_no_scratch(spark):
+    scratch = lambda name: folder_names(spark, f"{checkpoint_root(spark)}/logweave/{name}")
+    closures = lambda: spark.sql(f"SHOW TABLES IN {K.WORK_DATABASE} LIKE 'closure_*'").count()
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], EDGES)
+    held = materialize(edges, "held-edges")
+    kept = K.ancestor_closure(held)
+    before = closures()
+
+    def build():
+        inner = build_table(spark, "inner", lambda: materialize(held, "innermost"))
+        return K.ancestor_closure(materialize(inner, "copied"))
+
+    built = build_table(spark, "outer", build)
+    assert {tuple(r) for r in built.collect()} == {tuple(r) for r in kept.collect()} and built.count() == 6
+    assert closures() == before and held.count() == 3
+    assert [len(scratch(n)) for n in ("outer", "inner", "innermost", "copied", "held-edges")] == [1, 0, 0, 0, 1]
+
+    def fail():
+        materialize(held, "copied")
+        raise ValueError("no result")
+
+    with pytest.raises(ValueError, match="no result"):
+        build_table(spark, "outer", fail)
+    assert not scratch("copied") and held.count() == 3
