@@ -1,7 +1,8 @@
 """Prepare a training corpus: five stages, each working on all documents that the one before kept.
 
 Each stage takes (spark, docs, folder) and returns documents; ``run`` writes every stage's result as
-Parquet in the shared checkpoint folder and reads it back for the next one.
+Parquet in the shared checkpoint folder and reads it back for the next one. The tables that a stage
+needs on the way are deleted when its result is written.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logweave.llm import decontamination, jaccard_join, langid, mixing, quality
-from logweave.session import materialize
+from logweave.session import build_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,5 +51,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages on the folder's documents."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), f"pipeline-{name.replace(' ', '-')}")
+        docs = build_table(spark, f"pipeline-{name.replace(' ', '-')}", lambda: stage(spark, docs, folder))
     return docs
