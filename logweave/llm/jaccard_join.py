@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from logweave.operators.components import components
 from logweave.llm.wordscan import mix, scan_words, shingles
-from logweave.session import materialize
+from logweave.session import build_table, materialize
 
 #: Chance that an n-gram of a document also occurs in another one of its size, for the cost alone.
 REPEATED = 0.05
@@ -278,7 +278,10 @@ def _similar(percent: int, width: int):
 
 def _verified(pairs: DataFrame, vertices: DataFrame, documents: DataFrame, percent: int, width: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough, decided on the whole texts."""
-    pairs = pairs.select("a", "b")
+    return build_table(documents.sparkSession, "links", lambda: _linked(pairs.select("a", "b"), vertices, documents, percent, width))
+
+
+def _linked(pairs: DataFrame, vertices: DataFrame, documents: DataFrame, percent: int, width: int) -> DataFrame:
     for side in "ba":
         pairs = pairs.join(vertices.select(F.col("vertex").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"size_{side}")), side)
     pairs = materialize(pairs.where(_may_link(percent)("sketch_a", "sketch_b", "size_a", "size_b")).select("a", "b"), "candidate-pairs")
@@ -286,7 +289,7 @@ def _verified(pairs: DataFrame, vertices: DataFrame, documents: DataFrame, perce
     texts = materialize(documents.select("doc_id", "text").join(wanted.select("vertex", "doc_id"), "doc_id").select("vertex", "text"), "candidate-texts")
     for side in "ba":
         pairs = pairs.join(texts.select(F.col("vertex").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return materialize(pairs.mapInArrow(_similar(percent, width), "a long, b long").distinct(), "links")
+    return pairs.mapInArrow(_similar(percent, width), "a long, b long").distinct()
 
 
 def _pairs_apart(shared: DataFrame, groups: DataFrame, vertices: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -308,6 +311,16 @@ def _pairs_apart(shared: DataFrame, groups: DataFrame, vertices: DataFrame, perc
             .repartition("mark", "low_block", "high_block").mapInArrow(_pairs_in_blocks(percent, nearest), "a long, b long").distinct())
 
 
+def _sets_and_shared_segments(documents: DataFrame, bands: SizeBands, width: int) -> DataFrame:
+    """The set of each document (kind 0, as indexed) and the members of each shared segment (kind 1: mark, member and pivot).
+
+    Most segments belong to one set alone. They are written once, since texts are read only once, and are not in the result.
+    """
+    indexed = materialize(documents.select("doc_id", "text").mapInArrow(_index_rows(bands, width), MARKS), "all-segments")
+    shared = indexed.where("kind = 1").select("id", "value").repartition("id").mapInArrow(_shared_marks, "mark long, member long, pivot long")
+    return indexed.where("kind = 0").union(shared.select(F.lit(1), "mark", "member", "pivot", F.lit(None).cast("binary")))
+
+
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar n-gram sets: doc_id, n_shingles, component_id.
 
@@ -326,12 +339,11 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80) -
         records[band] = records.get(band, 0) + row["count"]
     bands = SizeBands(percent, records)
 
-    indexed = materialize(documents.select("doc_id", "text").mapInArrow(_index_rows(bands, width), MARKS), "segment-index")
+    indexed = build_table(documents.sparkSession, "segment-index", lambda: _sets_and_shared_segments(documents, bands, width))
     sets = indexed.where("kind = 0").select(F.col("id").alias("doc_id"), F.col("value").alias("vertex"), F.col("size").alias("n_shingles"))
     vertices = materialize(indexed.where("kind = 0 and size > 0").groupBy(F.col("value").alias("vertex"))
                            .agg(F.min("id").alias("doc_id"), F.max("size").alias("n_shingles"), F.max("sketch").alias("sketch")), "distinct-sets")
-    shared = materialize(indexed.where("kind = 1").select("id", "value").repartition("id")
-                         .mapInArrow(_shared_marks, "mark long, member long, pivot long"), "shared-segments")
+    shared = indexed.where("kind = 1").select(F.col("id").alias("mark"), F.col("value").alias("member"), F.col("size").alias("pivot"))
 
     pair = [F.least("member", "pivot").alias("a"), F.greatest("member", "pivot").alias("b")]
     links = _verified(shared.where("member <> pivot").select(*pair).distinct(), vertices, documents, percent, width)
