@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from logweave.operators import accesslog as A
 from logweave.operators import features as FE
 from logweave.sources.lines import log_files
 from logweave.streaming.logstream import LogStreamJob, batch_costs_from_scores
+from tests.conftest import normalized
 
 HEADER = "#Fields: date time s-sitename s-ip cs-method cs-uri-stem cs-uri-query s-port cs-username c-ip cs(User-Agent) sc-status"
 
@@ -143,3 +146,35 @@ def test_label_stability_counts_flips(spark):
     scores = spark.createDataFrame(rows, "batch_id bigint, ip string, cluster int")
     got = {r["ip"]: (r["batches"], r["crawler_batches"], r["flips"]) for r in label_stability(scores).collect()}
     assert got == {"a": (4, 2, 2), "b": (2, 2, 0), "c": (1, 0, 0)}
+
+
+def test_a_backlog_of_files_is_one_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="logweave-backlog-")
+    # Made-up logs: a day of two clients each, whose number of hours grows.
+    files = [(f"h/W3SVC1/u_ex{i:06d}.log", i + 1, [req("2024-01-01", f"{h:02d}:00:00", f"10.0.0.{h % (i % 3 + 1)}", f"/p{h}.aspx") for h in range(i % 5 + 1)]) for i in range(30)]
+    land(f"{base}/logs", files)
+    job = new_job(spark, base)
+    job.run_available()
+    assert len(os.listdir(f"{base}/ckpt/commits")) < 5  # two files per micro-batch: the commit and its checksum
+    names = {r["batch_id"]: r["file_name"] for r in job.table("requests").select("batch_id", "file_name").distinct().collect()}
+    assert names == {i: f[0] for i, f in enumerate(files)}
+    limited = LogStreamJob(spark, f"{base}/logs", f"{base}/other", f"{base}/other-ckpt", files_per_trigger=7)
+    limited.run_available()
+    assert len(os.listdir(f"{base}/other-ckpt/commits")) >= 5
+    for table in ("requests", "facts", "fact_batches", "scores", "batch_costs"):
+        rows = [normalized(tuple(r) for r in j.table(table).drop("first_batch").collect()) for j in (job, limited)]
+        assert rows[0] == rows[1], table
+
+
+def test_clusters_of_many_batches_equal_those_of_each(spark):
+    from logweave.operators.clustering import fit_two_means, fit_two_means_by
+
+    rng = random.Random(3)
+    rows = [(b, rng.randrange(1, 9) / 8, rng.randrange(2), rng.randrange(1, 25 if b else 2)) for b in range(6) for _ in range(40)] + [(6, 0.5, 1, 3)] * 3
+    feats = spark.createDataFrame(rows, "batch_id bigint, page_ratio double, has_resource int, active_hours bigint")
+    models = fit_two_means_by(feats, "batch_id")
+    assert len(models) == 7
+    for batch, model in models.items():
+        alone = fit_two_means(feats.where(F.col("batch_id") == batch), init="farthest")
+        assert model.sizes == alone.sizes and model.cost == pytest.approx(alone.cost)
+        assert [pytest.approx(c) for c in model.centres] == alone.centres
