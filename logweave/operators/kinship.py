@@ -128,10 +128,36 @@ def key_collisions(edges: DataFrame, sep: str = KEY_SEP) -> DataFrame:
 WORK_DATABASE = "logweave_work"
 
 
+def _numbered_names(edges: DataFrame) -> DataFrame:
+    """Every name in ``edges`` with a number: name, id. Numbers rise with the names in byte order."""
+    names = edges.select(F.explode(F.array("child", "parent")).alias("name")).distinct().orderBy("name")
+    return materialize(names.withColumn("id", F.monotonically_increasing_id()), "kin-names")
+
+
+def _replace(rows: DataFrame, names: DataFrame, columns: list[str], old: str, new: str) -> DataFrame:
+    """``rows`` with the ``columns`` translated from ``old`` to ``new``, which are name and id or the reverse."""
+    for c in columns:
+        known = names.select(F.col(old).alias(c), F.col(new).alias("_new"))
+        rows = rows.join(known, c).drop(c).withColumnRenamed("_new", c)
+    return rows
+
+
 def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
     """All (descendant, ancestor) pairs joined by one or more child-to-parent steps, with the
     fewest steps as ``depth``.
 
+    There are far more pairs than names, so the search runs on numbers for the names, which take
+    a fraction of the room when pairs are shuffled and stored; the names are put back at the end.
+    """
+    named = edges.where(F.col("child").isNotNull() & F.col("parent").isNotNull()).select("child", "parent").distinct()
+    names = _numbered_names(named)
+    pairs = _numbered_closure(_replace(named, names, ["child", "parent"], "name", "id"), max_depth)
+    return _replace(pairs, names, ["ancestor", "descendant"], "id", "name").select("descendant", "ancestor", "depth")
+
+
+def _numbered_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """The closure of distinct edges between numbers.
+
     Breadth-first, one generation per round: the newest pairs are extended by one edge, pairs
     already known are removed with an anti-join, and the rest become the next frontier.
 
@@ -148,12 +174,7 @@ def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFram
     ensure_database(spark, WORK_DATABASE, f"{checkpoint_root(spark)}/logweave/{WORK_DATABASE}")
     table = f"`{WORK_DATABASE}`.`closure_{run.rsplit('/', 1)[-1]}`"
     note_scratch_table(table)
-    e = (
-        edges.where(F.col("child").isNotNull() & F.col("parent").isNotNull())
-        .select(F.col("child").alias("_c"), F.col("parent").alias("_p"))
-        .distinct()
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    e = edges.select(F.col("child").alias("_c"), F.col("parent").alias("_p")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         first = e.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor"),
                          F.lit(1).cast("bigint").alias("depth"))
@@ -211,14 +232,19 @@ def related_parents(edges: DataFrame) -> DataFrame:
 
 
 def _related_parents(edges: DataFrame) -> DataFrame:
-    known = materialize(edges.where("child <> '' and parent <> ''").select("child", "parent").distinct(), "kin-records")
+    named = edges.where("child <> '' and parent <> ''").select("child", "parent").distinct()
+    # Numbers stand for the names until the end; they rise with them, so the smallest number is the smallest name.
+    names = _numbered_names(named)
+    known = materialize(_replace(named, names, ["child", "parent"], "name", "id"), "kin-records")
     other = known.select("child", F.col("parent").alias("parent_b"))
     couples = (known.withColumnRenamed("parent", "parent_a").join(other, "child").where("parent_a < parent_b")
                .groupBy("parent_a", "parent_b").agg(F.count(F.lit(1)).alias("children")))
     couples = materialize(couples, "kin-couples")
 
     parents = couples.select(F.explode(F.array("parent_a", "parent_b")).alias("descendant")).distinct()
-    above = ancestor_closure(known).where("descendant <> ancestor").join(parents, "descendant", "left_semi")
+    # Whoever stands in a parent's lineage has children too, so records of people without any lead nowhere.
+    upward = known.join(known.select(F.col("parent").alias("child")).distinct(), "child", "left_semi")
+    above = _numbered_closure(upward).where("descendant <> ancestor").join(parents, "descendant", "left_semi")
     themselves = parents.select("descendant", F.col("descendant").alias("ancestor"), F.lit(0).cast("bigint").alias("depth"))
     lineage = materialize(above.unionByName(themselves), "kin-lineages")
 
@@ -227,5 +253,6 @@ def _related_parents(edges: DataFrame) -> DataFrame:
     shared = couples.join(of_a, "parent_a").join(of_b, ["parent_b", "ancestor"])
     by_distance = (shared.groupBy("parent_a", "parent_b", "children", (F.col("up_a") + F.col("up_b")).alias("distance"))
                    .agg(F.count(F.lit(1)).alias("ancestors"), F.min("ancestor").alias("nearest")))
-    return (by_distance.groupBy("parent_a", "parent_b", "children").agg(F.min(F.struct("distance", "ancestors", "nearest")).alias("found"))
-            .select("parent_a", "parent_b", "children", "found.*"))
+    related = (by_distance.groupBy("parent_a", "parent_b", "children").agg(F.min(F.struct("distance", "ancestors", "nearest")).alias("found"))
+               .select("parent_a", "parent_b", "children", "found.*"))
+    return _replace(related, names, ["parent_a", "parent_b", "nearest"], "id", "name").select(related.columns)

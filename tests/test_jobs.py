@@ -102,6 +102,17 @@ def _related(edges):
     return out
 
 
+def test_closure_stores_numbers_for_names(spark):
+    """Pairs are shuffled and kept as numbers, since there are far more pairs than names."""
+    work = f"`{K.WORK_DATABASE}`"
+    names = lambda: {t.tableName for t in spark.sql(f"SHOW TABLES IN {work}").collect()} if spark.catalog.databaseExists(K.WORK_DATABASE) else set()
+    before = names()
+    found = K.ancestor_closure(spark.createDataFrame([("é", "Z"), ("Z", "a"), (None, "a")], "child string, parent string"))
+    assert {tuple(r) for r in found.collect()} == {("é", "Z", 1), ("Z", "a", 1), ("é", "a", 2)}
+    (table,) = names() - before
+    assert {t for _, t in spark.table(f"{work}.`{table}`").dtypes} == {"bigint"}
+
+
 def test_related_parents_match_brute_force(spark):
     rng = random.Random(5)
     nodes = [f"n{i}" for i in range(40)]
