@@ -2,8 +2,8 @@
 
 Texts are cut into sentences, which may run over wrapped lines. A sentence is a bag of the word
 pairs that the templates hold. A multinomial logistic regression learns the licence families from the
-templates, whole and with words left out, and the class of other text from a bounded sample of the
-corpus. A sentence above the probability that other text reaches is a notice. It names each family
+templates, whole and with words left out, and the class of other text from every sentence of the
+corpus, equal bags counted first. A sentence above the probability that other text reaches is a notice. It names each family
 of which it contains a template, whatever else it says; if it contains none, it is ``unknown``. The
 words that tell licences, versions and variants apart must agree in full. Only DataFrame functions
 and Spark ML run, no Python on executors.
@@ -55,7 +55,8 @@ TEMPLATES = {
     UNKNOWN: ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
 }
 FEATURES = 1 << 12
-OTHER_SAMPLE = 5_000
+#: What all ordinary sentences together weigh at most beside the templates, each of which weighs 1, so that a large corpus doesn't drown them.
+OTHER_WEIGHT = 2_500
 #: A family that the model gives less than this chance isn't named, whatever the templates say.
 POSSIBLE = 0.1
 #: Share of a template's word pairs that a notice must contain.
@@ -125,6 +126,16 @@ def sentences(documents: DataFrame) -> DataFrame:
     return documents.where("text is not null").select("doc_id", F.explode(cut).alias("marked")).withColumn("words", _words(F.col("marked")))
 
 
+def count_bags(worded: DataFrame) -> DataFrame:
+    """Sentences with equal ``terms`` in one row: terms in order, and how many of them are learnt and how many stay unseen.
+
+    Half of the different sentences are learnt; the copies of a sentence stay together.
+    """
+    unseen = F.pmod(F.xxhash64("words"), F.lit(2)) == 0
+    split = worded.select(F.array_sort("terms").alias("terms"), unseen.alias("unseen"))
+    return split.groupBy("terms").agg(F.count_if(~F.col("unseen")).alias("learnt"), F.count_if("unseen").alias("unseen"))
+
+
 def licence_notices(documents: DataFrame, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """Licence notices in documents: doc_id, paragraph, family, probability, likeness, content.
 
@@ -139,29 +150,29 @@ def licence_notices(documents: DataFrame, templates: dict[str, list[str]] = TEMP
     gaps = known.withColumn("gap", F.explode(F.sequence(F.lit(-1), F.size("words") - 1)))
     learnt = gaps.select("family", F.filter("words", lambda w, i: i != F.col("gap")).alias("words"))
     held = known.collect()
-    vocabulary = F.lit(sorted({pair for row in held for pair in _pairs(row["words"])}))
+    vocabulary = sorted({pair for row in held for pair in _pairs(row["words"])})
 
     def with_terms(texts: DataFrame) -> DataFrame:
-        return texts.withColumn("terms", F.array_intersect(_terms(F.col("words")), vocabulary))
+        # isin looks each pair up in one set, where array_intersect would build a set of the vocabulary for every sentence.
+        return texts.withColumn("terms", F.array_distinct(F.filter(_terms(F.col("words")), lambda pair: pair.isin(vocabulary))))
 
-    total = documents.count()
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0 < OTHER_SAMPLE / max(total, 1)
-    ordinary = with_terms(sentences(documents.where(share)).orderBy(F.xxhash64("doc_id", "marked"), "doc_id", "marked").limit(OTHER_SAMPLE))
     alike = F.array_max(F.array(*[_contained(F.col("terms"), F.lit(_pairs(row["words"]))) for row in held]))
-    ordinary = ordinary.where(alike < 0.5).select(F.lit(OTHER).alias("family"), "words", "terms").cache()
+    # Written first, so that the few bags are compared with the templates and not every sentence.
+    ordinary = materialize(count_bags(with_terms(sentences(documents))), "licence-bags").where(alike < 0.5).cache()
+    weight = OTHER_WEIGHT / max(ordinary.agg(F.sum("learnt")).first()[0] or 0, OTHER_WEIGHT)
 
     families = [OTHER, *sorted(templates)]
     label = F.array_position(F.lit(families), F.col("family")).cast("double") - 1
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
-    unseen = F.pmod(F.xxhash64("words"), F.lit(2)) == 0
-    training = hashing.transform(with_terms(learnt).union(ordinary.where(~unseen)).select(label.alias("label"), "terms"))
-    model = LogisticRegression(family="multinomial", regParam=0.0005, maxIter=60, probabilityCol="chances", predictionCol="predicted").fit(training)
+    other = ordinary.where("learnt > 0").select(F.lit(OTHER).alias("family"), "terms", (F.col("learnt") * weight).alias("weight"))
+    training = hashing.transform(with_terms(learnt).select("family", "terms", F.lit(1.0).alias("weight")).union(other).select(label.alias("label"), "terms", "weight"))
+    model = LogisticRegression(family="multinomial", weightCol="weight", regParam=0.0005, maxIter=60, probabilityCol="chances", predictionCol="predicted").fit(training)
 
     def classified(texts: DataFrame) -> DataFrame:
         return model.transform(hashing.transform(texts)).withColumn("chances", vector_to_array("chances")).withColumn("probability", 1 - F.col("chances")[0])
 
     # The probability of a licence that one in a thousand ordinary sentences reaches, by half of them that weren't learnt.
-    least = classified(ordinary.where(unseen)).agg(F.percentile("probability", F.lit(0.999))).first()[0] or 0.0
+    least = classified(ordinary.where("unseen > 0")).agg(F.percentile("probability", F.lit(0.999), F.col("unseen"))).first()[0] or 0.0
     ordinary.unpersist()
     least = min(max(least, 0.5), 0.95)
     worded = with_terms(sentences(documents.where(F.col("text").rlike(_key_words(templates))))).where(F.size("terms") > 0)

@@ -309,3 +309,13 @@ def test_licence_families_are_those_the_model_predicts(spark, monkeypatch):
     monkeypatch.setattr(licences, "POSSIBLE", 1.1)
     assert named() == []
     assert licences.licence_notices(docs(spark, [])).isEmpty()
+
+
+def test_every_ordinary_sentence_counts_when_licences_are_learnt(spark):
+    # More sentences than any fixed number of them, in two bags: each is counted once, and copies aren't parted.
+    texts = spark.range(12_000).select(F.array(F.lit("word"), F.col("id").cast("string")).alias("words"), F.when(F.col("id") % 3 == 0, F.array(F.lit("of the"), F.lit("and or"))).otherwise(F.array(F.lit("and or"), F.lit("of the"))).alias("terms"))
+    copies = spark.range(7_000).select(F.array(F.lit("same")).alias("words"), F.array().cast("array<string>").alias("terms"))
+    got = {tuple(r["terms"]): (r["learnt"], r["unseen"]) for r in licences.count_bags(texts.union(copies)).collect()}
+    assert set(got) == {("and or", "of the"), ()}
+    assert sum(got["and or", "of the"]) == 12_000 and min(got["and or", "of the"]) > 5_000
+    assert sorted(got[()]) == [0, 7_000]
