@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.operators.facts import fact_part
+from logweave.operators.facts import KEY_PARTS, fact_part, facts_by_batch, newest_facts
 from logweave.sources.keyed_store import KeyedStore
 from logweave.streaming.logstream import LogStreamJob
 from tests.test_streaming import FILES, land, new_job
@@ -39,6 +39,24 @@ def test_merges_equal_a_dictionary(spark):
     assert {r["name"] for r in store.keys(["a1", "b2", "zz"]).collect()} == {"a1", "b2", "zz"} & want.keys()
 
 
+def test_a_merge_fills_new_parts_and_replaces_in_held_ones(spark):
+    store = new_store(spark)
+    assert store.merge(rows(spark, [("a1", 1), ("a2", 2)]), 0) == (2, 0, 2)
+    assert store.merge(rows(spark, [("a2", None), ("a3", 3), ("b1", 4)]), 1) == (2, 1, 4)
+    assert held(store) == {"a1": 1, "a2": None, "a3": 3, "b1": 4}
+    assert {r["name"] for r in store.inserted(1).collect()} == {"a3", "b1"}
+
+
+def test_facts_are_sorted_by_the_hash_of_their_key(spark, capsys):
+    columns = [*KEY_PARTS, "status", "method", "query"]
+    requests = spark.createDataFrame([(b, b, *[str(b % 2)] * len(columns)) for b in range(4)], ", ".join(["batch_id bigint, line_no bigint", *[f"{c} string" for c in columns]]))
+    newest = newest_facts(facts_by_batch(requests))
+    assert {(r["url"], r["first_batch"], r["batch_id"]) for r in newest.collect()} == {("0", 0, 2), ("1", 1, 3)}
+    newest.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert plan.count("Sort [") == plan.count("Sort [key_hash") == 1
+
+
 def test_a_merge_reads_and_writes_only_its_parts(spark):
     store = new_store(spark)
     store.merge(rows(spark, [("a1", 1), ("b1", 1)]), 0)
