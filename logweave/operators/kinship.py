kin_related_parents: read the known ancestor pairs fewer times

Symptom: The search for related couples read 85.5 million rows for 618,257 record lines, most of them the same ancestor pairs again and again.
Evidence: Each of 13 rounds compared its new pairs with all known ones; from the seventh on, 7 million rows were read to add under 100,000. The records were parsed twice, and all pairs were copied and shuffled again only to drop people who are no couple.
Fix: The closure climbs up to four generations per round once few new pairs come, and no more than the largest round held. It starts from the couples' members, whose stored pairs are then joined in place, and the distinct records are written once.
Effect: at 1 GB of input CPU 5450 -> 1726 s, shuffle 4.97 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 6.21 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 371 -> 177 MB; at 6 GB of input CPU 10379 -> 6183 s, shuffle 40.47 -> 29.18 GB, spill 0.00 -> 0.00 GB, read 63.01 -> 38.38 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 5557 -> 2076 s, shuffle 4.97 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 12.19 -> 6.21 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 371 -> 177 MB.

@@ -11,6 +11,8 @@ any join that only needs counts, and adaptive execution splits skewed join parti
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -151,22 +153,30 @@ def ancestor_closure(edges: DataFrame, max_depth: int | None = None) -> DataFram
     """
     named = edges.where(F.col("child").isNotNull() & F.col("parent").isNotNull()).select("child", "parent").distinct()
     names = _numbered_names(named)
-    pairs = _numbered_closure(_replace(named, names, ["child", "parent"], "name", "id"), max_depth)
+    pairs = _numbered_closure(_replace(named, names, ["child", "parent"], "name", "id"), max_depth=max_depth)
     return _replace(pairs, names, ["ancestor", "descendant"], "id", "name").select("descendant", "ancestor", "depth")
 
 
-def _numbered_closure(edges: DataFrame, max_depth: int | None = None) -> DataFrame:
+#: Most generations that one round of the closure climbs.
+GENERATIONS_PER_ROUND = 4
+
+
+def _numbered_closure(edges: DataFrame, people: DataFrame | None = None, max_depth: int | None = None) -> DataFrame:
     """The closure of distinct edges between numbers.
 
-    Breadth-first, one generation per round: the newest pairs are extended by one edge, pairs
-    already known are removed with an anti-join, and the rest become the next frontier.
+    With ``people`` (descendant), only their pairs are searched, and each of them is its own ancestor at depth 0.
+
+    Breadth-first: in each round the newest pairs are extended by one edge, pairs already known are
+    removed with an anti-join, and the rest become the next frontier. Every round reads all known
+    pairs, so when few new ones come, it climbs several generations: as many as make up the
+    largest frontier so far, which keeps a round's candidates within the size they had before.
 
     The known pairs live in one Parquet table bucketed by (descendant, ancestor), kept in the
     shared checkpoint folder. Each round appends its new pairs to it, so the lineage is cut every
     round, and the anti-join reads the known pairs in place: only the round's candidates are
     shuffled, never the growing set of known pairs. The next frontier is read back by depth;
-    each round's files hold one depth, so Parquet statistics skip the others. Cycles end
-    because known pairs are never extended twice.
+    each round's files hold few depths, so Parquet statistics skip the others. Cycles end
+    because known pairs are never extended in a later round.
     """
     spark = edges.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -176,29 +186,43 @@ def _numbered_closure(edges: DataFrame, max_depth: int | None = None) -> DataFra
     note_scratch_table(table)
     e = edges.select(F.col("child").alias("_c"), F.col("parent").alias("_p")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = e.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor"),
-                         F.lit(1).cast("bigint").alias("depth"))
+        if people is None:
+            depth, first = 1, e.select(F.col("_c").alias("descendant"), F.col("_p").alias("ancestor"))
+        else:
+            depth, first = 0, people.select("descendant", F.col("descendant").alias("ancestor"))
+        first = first.withColumn("depth", F.lit(depth).cast("bigint"))
         first.write.bucketBy(buckets, "descendant", "ancestor").option("path", run).saveAsTable(table)
-        depth = 1
-        while max_depth is None or depth < max_depth:
+        newest = largest = 1
+        while newest and (max_depth is None or depth < max_depth):
             known = spark.table(table)
-            frontier = known.where(F.col("depth") == depth)
-            step = (
-                frontier.join(e, frontier["ancestor"] == e["_c"])
-                .select("descendant", F.col("_p").alias("ancestor"))
-                .distinct()
-            )
-            depth += 1
-            # The round's size is observed while it is written: no extra job to test emptiness.
+            climb = min(largest // newest, GENERATIONS_PER_ROUND, GENERATIONS_PER_ROUND if max_depth is None else max_depth - depth)
+            step, steps = known.where(F.col("depth") == depth), []
+            for _ in range(climb):
+                depth += 1
+                step = (
+                    step.join(e, step["ancestor"] == e["_c"])
+                    .select("descendant", F.col("_p").alias("ancestor"))
+                    .distinct()
+                    .withColumn("depth", F.lit(depth).cast("bigint"))
+                )
+                if climb > 1:  # Each step is read for the next one and again for the round.
+                    step = step.persist(StorageLevel.MEMORY_AND_DISK)
+                steps.append(step)
+            reached = step
+            if climb > 1:
+                reached = reduce(DataFrame.unionByName, steps).groupBy("descendant", "ancestor").agg(F.min("depth").alias("depth"))
+            # The next frontier's size is observed while the round is written: no extra job to test emptiness.
             found = Observation()
             (
-                step.join(known.select("descendant", "ancestor"), ["descendant", "ancestor"], "left_anti")
-                .select("descendant", "ancestor", F.lit(depth).cast("bigint").alias("depth"))
-                .observe(found, F.count(F.lit(1)).alias("n"))
+                reached.join(known.select("descendant", "ancestor"), ["descendant", "ancestor"], "left_anti")
+                .select("descendant", "ancestor", "depth")
+                .observe(found, F.count_if(F.col("depth") == depth).alias("n"))
                 .write.insertInto(table)
             )
-            if not found.get["n"]:
-                break
+            for step in steps:
+                step.unpersist()
+            newest = found.get["n"]
+            largest = max(largest, newest)
     finally:
         e.unpersist()
     return spark.table(table)
@@ -232,7 +256,7 @@ def related_parents(edges: DataFrame) -> DataFrame:
 
 
 def _related_parents(edges: DataFrame) -> DataFrame:
-    named = edges.where("child <> '' and parent <> ''").select("child", "parent").distinct()
+    named = materialize(edges.where("child <> '' and parent <> ''").select("child", "parent").distinct(), "kin-named")
     # Numbers stand for the names until the end; they rise with them, so the smallest number is the smallest name.
     names = _numbered_names(named)
     known = materialize(_replace(named, names, ["child", "parent"], "name", "id"), "kin-records")
@@ -244,9 +268,7 @@ def _related_parents(edges: DataFrame) -> DataFrame:
     parents = couples.select(F.explode(F.array("parent_a", "parent_b")).alias("descendant")).distinct()
     # Whoever stands in a parent's lineage has children too, so records of people without any lead nowhere.
     upward = known.join(known.select(F.col("parent").alias("child")).distinct(), "child", "left_semi")
-    above = _numbered_closure(upward).where("descendant <> ancestor").join(parents, "descendant", "left_semi")
-    themselves = parents.select("descendant", F.col("descendant").alias("ancestor"), F.lit(0).cast("bigint").alias("depth"))
-    lineage = materialize(above.unionByName(themselves), "kin-lineages")
+    lineage = _numbered_closure(upward, people=parents)
 
     of_a = lineage.select(F.col("descendant").alias("parent_a"), "ancestor", F.col("depth").alias("up_a"))
     of_b = lineage.select(F.col("descendant").alias("parent_b"), "ancestor", F.col("depth").alias("up_b"))

@@ -113,6 +113,18 @@ def test_closure_stores_numbers_for_names(spark):
     assert {t for _, t in spark.table(f"{work}.`{table}`").dtypes} == {"bigint"}
 
 
+def test_closure_climbs_several_generations_when_few_pairs_are_left(spark, monkeypatch):
+    """Every round reads all known pairs, so the end of a long line above many people takes few rounds."""
+    rounds, observed = [], K.Observation
+    monkeypatch.setattr(K, "Observation", lambda: rounds.append(observed()) or rounds[-1])
+    line = [(f"p{i}", f"p{i + 1}") for i in range(12)] + [("p12", "p11")]
+    family = line + [(f"child{i}", f"parent{i}") for i in range(60)] + [(f"parent{i}", f"grandparent{i}") for i in range(60)]
+    df = spark.createDataFrame(family, "child string, parent string")
+    assert {(r[0], r[1]): r[2] for r in K.ancestor_closure(df).collect()} == _closure(family) and len(rounds) == 5
+    for most in (1, 2, 4, 7):
+        assert {(r[0], r[1]): r[2] for r in K.ancestor_closure(df, max_depth=most).collect()} == {pair: far for pair, far in _closure(family).items() if far <= most}
+
+
 def test_related_parents_match_brute_force(spark):
     rng = random.Random(5)
     nodes = [f"n{i}" for i in range(40)]
